@@ -47,16 +47,34 @@ def _by_validity() -> Window:
     return Window.partitionBy("transaction_id").orderBy("valid_from")
 
 
-def number_staged(tracked: DataFrame, batches: DataFrame) -> DataFrame:
-    """Attach each tracked row's batch number and its neighbours in the same transaction.
+def track_rows(hashed: DataFrame, batches: DataFrame) -> DataFrame:
+    """The staged row that counts for each transaction id of each applied batch, with ``batch_no``.
+
+    ``hashed`` holds cleaned rows with a client and both hashes; ``batches`` is
+    the (small, broadcast) table of applied batches. The rows are
+    hash-partitioned once by ``transaction_id``: that single shuffle serves
+    this deduplication (per id and batch, highest ``row_no``) and every later
+    window over the id, which needs no further exchange or sort.
+    """
+    numbered = hashed.join(batches.select("delivery_id", "batch_no"), "delivery_id").repartition(
+        "transaction_id"
+    )
+    last_first = Window.partitionBy("transaction_id", "batch_no").orderBy(F.col("row_no").desc())
+    return (
+        numbered.withColumn("_rank", F.row_number().over(last_first))
+        .where(F.col("_rank") == 1)
+        .drop("_rank")
+    )
+
+
+def number_staged(tracked: DataFrame) -> DataFrame:
+    """Attach to each tracked row its neighbours in the same transaction.
 
-    ``tracked`` has one row per delivery and transaction id; ``batches`` is the
-    (small, broadcast) table of applied batches. Adds ``batch_no``,
-    ``prev_no``, ``prev_hash``, ``next_no``, ``next_hash`` and the previous
-    value columns, all from one window over ``transaction_id``.
+    ``tracked`` has one row per applied batch and transaction id, with
+    ``batch_no``. Adds ``prev_no``, ``prev_hash``, ``next_no``, ``next_hash``
+    and the previous value columns, all from one window over ``transaction_id``.
     """
-    numbered = tracked.join(batches.select("delivery_id", "batch_no"), "delivery_id")
-    return numbered.select(
+    return tracked.select(
         "*",
         F.lag("batch_no").over(_by_batch()).alias("prev_no"),
         F.lag("row_hash").over(_by_batch()).alias("prev_hash"),

@@ -50,7 +50,7 @@ def clean_rows(raw: DataFrame) -> DataFrame:
     ).withColumn("has_client", F.col("id_cliente").isNotNull())
 
 
-def _last_row_per(df: DataFrame, *group: str) -> DataFrame:
+def last_row_per(df: DataFrame, *group: str) -> DataFrame:
     """Keep the row with the highest ``row_no`` of each group; NULL group values compare equal.
 
     ``row_number() == 1`` plans as a group limit that already runs before the
@@ -71,7 +71,7 @@ def with_hashes(cleaned: DataFrame) -> DataFrame:
 def stage(raw: DataFrame) -> DataFrame:
     """Staged transactions: rows with a client, one per delivery and key, with both hashes."""
     kept = clean_rows(raw).where("has_client")
-    return with_hashes(_last_row_per(kept, "delivery_id", *KEY_COLUMNS)).select(*STAGED_COLUMNS)
+    return with_hashes(last_row_per(kept, "delivery_id", *KEY_COLUMNS)).select(*STAGED_COLUMNS)
 
 
 def tracked_rows(raw: DataFrame) -> DataFrame:
@@ -83,9 +83,9 @@ def tracked_rows(raw: DataFrame) -> DataFrame:
     so a single deduplication on the id gives the same rows as staging first.
     """
     kept = with_hashes(clean_rows(raw).where("has_client"))
-    return _last_row_per(kept, "delivery_id", "transaction_id").select(*STAGED_COLUMNS)
+    return last_row_per(kept, "delivery_id", "transaction_id").select(*STAGED_COLUMNS)
 
 
 def latest_per_transaction(staged: DataFrame) -> DataFrame:
     """Reduce staged rows to one per delivery and transaction id, the highest ``row_no``."""
-    return _last_row_per(staged, "delivery_id", "transaction_id")
+    return last_row_per(staged, "delivery_id", "transaction_id")

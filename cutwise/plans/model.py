@@ -95,7 +95,9 @@ class CutModel:
 
     @cached_property
     def tracked(self) -> DataFrame:
-        return staging.tracked_rows(self.raw)
+        """One staged row per applied batch and transaction id, with ``batch_no``."""
+        hashed = staging.with_hashes(self.cleaned.where("has_client"))
+        return scd2.track_rows(hashed, self.batches)
 
     @cached_property
     def batches(self) -> DataFrame:
@@ -104,7 +106,7 @@ class CutModel:
 
     @cached_property
     def numbered(self) -> DataFrame:
-        return scd2.number_staged(self.tracked, self.batches)
+        return scd2.number_staged(self.tracked)
 
     @cached_property
     def history(self) -> DataFrame:

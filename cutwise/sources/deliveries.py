@@ -6,9 +6,10 @@ name it has already loaded, whatever its content. A taken delivery becomes a
 batch whose load time is its ``delivered_at``. Batches that stage at least one
 row are *applied* to the version history and numbered 1, 2, ... in load order.
 
-All tables here have one row per delivery at most. Their size is bounded by
-the number of files, which is checked once with a cheap count of the file
-listing, so they can be broadcast to every join with the large row tables.
+All tables here have one row per delivery at most: their size is bounded by
+the number of files, like a directory listing. Each is computed once by Spark
+and kept as a small local relation, so the many joins that use it neither
+recompute it nor shuffle the large row tables to meet it (it is broadcast).
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cutwise.functions.cleaning import has_client
 
@@ -47,29 +49,53 @@ class Deliveries:
         return F.broadcast(df) if self.file_count <= MAX_BROADCAST_DELIVERIES else df
 
 
+def localize(df: DataFrame) -> tuple[DataFrame, int]:
+    """Compute a table bounded by the number of delivered files once and keep it as a local relation.
+
+    Returns the local relation and its row count. Timestamps travel as epoch
+    microseconds so no time zone conversion can shift them on the way
+    through the driver.
+    """
+    stamps = {f.name for f in df.schema.fields if isinstance(f.dataType, T.TimestampType)}
+    encoded = df.select(*[F.unix_micros(c).alias(c) if c in stamps else F.col(c) for c in df.columns])
+    rows = encoded.collect()
+    spark = df.sparkSession
+    if rows:
+        # Literal rows keep the table inside the JVM (no Python tasks to rebuild it).
+        structs = [
+            F.struct(*[F.lit(v).cast(f.dataType).alias(f.name) for v, f in zip(row, encoded.schema.fields)])
+            for row in rows
+        ]
+        local = spark.range(1).select(F.inline(F.array(*structs)))
+    else:
+        local = spark.createDataFrame([], encoded.schema)
+    restored = local.select(*[F.timestamp_micros(c).alias(c) if c in stamps else F.col(c) for c in df.columns])
+    return restored, len(rows)
+
+
 def plan_deliveries(cut_files: DataFrame) -> Deliveries:
-    """Decide which deliveries the loader takes and in which order."""
-    listing = cut_files.select("delivery_id", "file_name", "cut_date", "delivered_at", "columns")
-    file_count = listing.count()
+    """Decide which deliveries the loader takes and in which order, in one small job."""
     by_name = Window.partitionBy("file_name").orderBy("delivered_at", "delivery_id")
-    listing = listing.withColumn(
-        "taken_delivery_id", F.first("delivery_id").over(by_name)
-    ).withColumn("taken", F.col("delivery_id") == F.col("taken_delivery_id"))
-    # One row per file name: ordering the taken deliveries is a sort of the file
-    # listing, which is bounded by file_count.
-    arrival = Window.orderBy("loaded_at", "file_name")
-    taken = (
-        listing.where("taken")
-        .select(
-            "delivery_id",
-            "file_name",
-            "cut_date",
-            "columns",
-            F.col("delivered_at").alias("loaded_at"),
-        )
-        .withColumn("load_seq", F.row_number().over(arrival))
+    # The listing has one row per delivered file, so its global order is a small sort.
+    arrival = Window.orderBy("delivered_at", "file_name", "delivery_id").rowsBetween(
+        Window.unboundedPreceding, 0
+    )
+    decided = (
+        cut_files.select("delivery_id", "file_name", "cut_date", "delivered_at", "columns")
+        .withColumn("taken_delivery_id", F.first("delivery_id").over(by_name))
+        .withColumn("taken", F.col("delivery_id") == F.col("taken_delivery_id"))
+        .withColumn("load_seq", F.sum(F.col("taken").cast("int")).over(arrival).cast("int"))
+    )
+    listing, file_count = localize(decided)
+    taken = listing.where("taken").select(
+        "delivery_id",
+        "file_name",
+        "cut_date",
+        "columns",
+        F.col("delivered_at").alias("loaded_at"),
+        "load_seq",
     )
-    return Deliveries(listing=listing, taken=taken, file_count=file_count)
+    return Deliveries(listing=listing.drop("load_seq"), taken=taken, file_count=file_count)
 
 
 def delivery_client_counts(cut_rows: DataFrame) -> DataFrame:
@@ -92,8 +118,9 @@ def applied_batches(deliveries: Deliveries, cut_rows: DataFrame) -> DataFrame:
     """
     counts = delivery_client_counts(cut_rows).where(F.col("with_client") > 0)
     order = Window.orderBy("load_seq")
-    return (
+    batches, _ = localize(
         deliveries.taken.join(deliveries.small(counts.select("delivery_id")), "delivery_id")
         .select("delivery_id", "file_name", "cut_date", "loaded_at", "load_seq")
         .withColumn("batch_no", F.row_number().over(order))
     )
+    return batches

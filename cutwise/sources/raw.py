@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from cutwise.functions.cleaning import BUSINESS_COLUMNS
 from cutwise.sources.deliveries import Deliveries
-from cutwise.sources.tables import RAW_COLUMNS
 
 
 def load_month(ts: Column | str) -> Column:
@@ -57,26 +56,40 @@ def conform_file(df: DataFrame) -> DataFrame:
     return df.select(*out)
 
 
+def _has(name: str) -> str:
+    return f"_has_{name}"
+
+
+def delivery_layout(files: DataFrame, columns: Column | str = "columns") -> DataFrame:
+    """Per delivery: one flag per business column telling whether the file carried it."""
+    listed = F.col(columns) if isinstance(columns, str) else columns
+    return files.select("*", *[F.array_contains(listed, name).alias(_has(name)) for name in BUSINESS_COLUMNS])
+
+
 def raw_rows(cut_rows: DataFrame, deliveries: Deliveries) -> DataFrame:
     """Every row of every taken delivery, conformed, with lineage.
 
     Rows of skipped redeliveries are absent; rows without a client and repeated
-    rows are kept. The join to the (broadcast) taken deliveries is map-side.
+    rows are kept. Everything constant per delivery (lineage, load month, which
+    columns the file had) is computed once in the small delivery table, which
+    is broadcast, so the per-row work is a map-side join and a projection.
     """
-    taken = deliveries.small(
-        deliveries.taken.select("delivery_id", "file_name", "loaded_at", "columns")
-    )
-    return (
-        cut_rows.join(taken, "delivery_id")
-        .select(
+    per_delivery = delivery_layout(
+        deliveries.taken.select(
             "delivery_id",
-            "row_no",
-            *conformed_columns(),
             F.col("file_name").alias("source_file"),
             "loaded_at",
             load_month("loaded_at").alias("load_month"),
+            "columns",
         )
-        .select(*RAW_COLUMNS)
+    ).drop("columns")
+    return cut_rows.join(deliveries.small(per_delivery), "delivery_id").select(
+        "delivery_id",
+        "row_no",
+        *[F.when(F.col(_has(name)), F.col(name)).alias(name) for name in BUSINESS_COLUMNS],
+        "source_file",
+        "loaded_at",
+        "load_month",
     )
 
 
