@@ -398,14 +398,15 @@ def trace_client_history(spark: SparkSession, tables_dir: str, client: str = OMN
 def answer_lookup_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every logged call replayed against the state it saw."""
     m = _model(spark, tables_dir)
-    answers = lookups.answer_requests(read_table(spark, tables_dir, LOOKUP_REQUESTS), m)
+    answers = lookups.answer_requests(read_table(spark, tables_dir, LOOKUP_REQUESTS), lookups.ServingState.of(m))
     return answers.select(*lookups.ANSWER_COLUMNS)
 
 
 def lookup_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Calls, outcomes and rows served per endpoint."""
     m = _model(spark, tables_dir)
-    return lookups.lookup_outcomes(lookups.answer_requests(read_table(spark, tables_dir, LOOKUP_REQUESTS), m))
+    answers = lookups.answer_requests(read_table(spark, tables_dir, LOOKUP_REQUESTS), lookups.ServingState.of(m))
+    return lookups.lookup_outcomes(answers)
 
 
 # --- data quality -------------------------------------------------------------

@@ -29,7 +29,7 @@ from pyspark.sql import types as T
 from cutwise.functions.cleaning import has_client
 from cutwise.operators import scd2, staging
 from cutwise.plans.model import CutModel
-from cutwise.sources.deliveries import Deliveries, plan_deliveries
+from cutwise.sources.deliveries import Deliveries, delivery_client_counts, plan_deliveries
 from cutwise.sources.raw import raw_rows
 from cutwise.sources.tables import HISTORY_COLUMNS, HISTORY_SCHEMA, LEDGER_SCHEMA, RAW_COLUMNS, RAW_SCHEMA
 
@@ -38,7 +38,7 @@ STORED_HISTORY_SCHEMA = T.StructType(
 )
 
 
-def _path_exists(spark: SparkSession, path: str) -> bool:
+def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -65,7 +65,7 @@ class Warehouse:
         return f"{self.root}/ledger"
 
     def _read(self, path: str, schema) -> DataFrame:
-        if _path_exists(self.spark, path):
+        if path_exists(self.spark, path):
             return self.spark.read.schema(schema).parquet(path)
         return self.spark.createDataFrame([], schema)
 
@@ -153,7 +153,6 @@ def ingest_deliveries(
     ``max_load_seq`` stops after that many taken deliveries. Returns the
     delivery ids loaded by this run.
     """
-    spark = warehouse.spark
     listing = (
         cut_files.select(
             "delivery_id", "file_name", "delivered_at", F.unix_micros("delivered_at").alias("delivered_us")
@@ -161,6 +160,9 @@ def ingest_deliveries(
         .orderBy("delivered_at", "file_name")
         .collect()
     )
+    counts = {
+        r["delivery_id"]: r for r in delivery_client_counts(cut_rows).collect()
+    }
     done = {r["filename"]: r for r in warehouse.ledger_rows()}
     seq = max((r["load_seq"] for r in done.values()), default=0)
     state_seq = max((r["state_seq"] or 0 for r in done.values()), default=0)
@@ -174,40 +176,103 @@ def ingest_deliveries(
         if max_load_seq is not None and seq > max_load_seq:
             break
         info = {**d.asDict(), "load_seq": seq}
+        known = counts.get(d["delivery_id"])
+        info["raw_rows"] = known["raw_rows"] if known else 0
+        info["with_client"] = known["with_client"] if known else 0
         state_seq = apply_delivery(warehouse, cut_files, cut_rows, info, state_seq)
         loaded.append(d["delivery_id"])
     return loaded
 
 
-def apply_delivery(warehouse: Warehouse, cut_files: DataFrame, cut_rows: DataFrame, d: dict, state_seq: int) -> int:
-    """Load one taken delivery and return the sequence whose open set is now current."""
-    spark = warehouse.spark
-    delivery_id = d["delivery_id"]
-    one_file = cut_files.where(F.col("delivery_id") == F.lit(delivery_id))
-    single = Deliveries(
-        listing=one_file,
-        taken=one_file.select(
-            "delivery_id", "file_name", "cut_date", "columns",
-            F.col("delivered_at").alias("loaded_at"), F.lit(d["load_seq"]).alias("load_seq"),
-        ),
-        file_count=1,
+def _single_delivery(cut_files: DataFrame, d: dict) -> Deliveries:
+    one_file = cut_files.where(F.col("delivery_id") == F.lit(d["delivery_id"]))
+    taken = one_file.select(
+        "delivery_id", "file_name", "cut_date", "columns",
+        F.col("delivered_at").alias("loaded_at"), F.lit(d["load_seq"]).alias("load_seq"),
     )
-    warehouse.write_raw(raw_rows(cut_rows.where(F.col("delivery_id") == F.lit(delivery_id)), single))
+    return Deliveries(listing=one_file, taken=taken, file_count=1)
+
+
+def _append_raw(warehouse: Warehouse, cut_files: DataFrame, cut_rows: DataFrame, d: dict):
+    """Write one delivery's raw rows (replacing its partition); return them read back, and their counts.
 
+    ``d`` may carry ``raw_rows`` and ``with_client`` counted beforehand;
+    otherwise they are counted from the archived rows.
+    """
+    delivery_id = d["delivery_id"]
+    rows = cut_rows.where(F.col("delivery_id") == F.lit(delivery_id))
+    warehouse.write_raw(raw_rows(rows, _single_delivery(cut_files, d)))
     raw = warehouse.raw().where(F.col("delivery_id") == F.lit(delivery_id))
+    if "raw_rows" in d and "with_client" in d:
+        return raw, {"raw_rows": d["raw_rows"], "with_client": d["with_client"]}
     stats = raw.agg(
         F.count(F.lit(1)).alias("raw_rows"),
         F.count_if(has_client("id_cliente")).alias("with_client"),
     ).first()
+    return raw, stats.asDict()
+
+
+def archive_delivery(warehouse: Warehouse, cut_files: DataFrame, cut_rows: DataFrame, d: dict) -> None:
+    """Append one taken delivery to the raw archive, then record it in the ledger."""
+    _, stats = _append_raw(warehouse, cut_files, cut_rows, d)
+    warehouse.write_ledger(_ledger_row(warehouse.spark, d, stats["raw_rows"], None))
+
+
+def apply_delivery(warehouse: Warehouse, cut_files: DataFrame, cut_rows: DataFrame, d: dict, state_seq: int) -> int:
+    """Load one taken delivery and return the sequence whose open set is now current.
+
+    Raw rows first, then the history step (only for a delivery that stages
+    rows), then the ledger row, so a stop at any point leaves no ledger row
+    for a partly applied delivery.
+    """
+    raw, stats = _append_raw(warehouse, cut_files, cut_rows, d)
     if stats["with_client"] > 0:
         cut = staging.tracked_rows(raw)
         opened = scd2.apply_cut(warehouse.open_versions(state_seq), cut, _load_time(d))
         warehouse.write_history(opened.withColumn("load_seq", F.lit(d["load_seq"])))
         state_seq = d["load_seq"]
-    warehouse.write_ledger(_ledger_row(spark, d, stats["raw_rows"], state_seq))
+    warehouse.write_ledger(_ledger_row(warehouse.spark, d, stats["raw_rows"], state_seq))
     return state_seq
 
 
+def step_event_counts(warehouse: Warehouse, d: dict) -> DataFrame:
+    """Events of one applied delivery, labelled per transaction, from what its step wrote.
+
+    A version opened by the step is ``corrected`` when the step also closed
+    one of the same id, or when the id had a version closed by an earlier
+    batch (a return); otherwise it is ``new``. A version closed without a
+    successor is a deletion. Only the step's own partitions and the earlier
+    closed versions of the ids it opened are read.
+    """
+    stored = warehouse._read(warehouse.history_path, STORED_HISTORY_SCHEMA)
+    seq = d["load_seq"]
+    at = _load_time(d)
+    step = stored.where(F.col("load_seq") == F.lit(seq))
+    opened = step.where((F.col("state") == "open") & (F.col("valid_from") == at)).select("transaction_id")
+    closed = step.where(F.col("state") == "closed").select("transaction_id").distinct()
+    earlier = (
+        stored.where((F.col("state") == "closed") & (F.col("load_seq") < F.lit(seq)))
+        .select("transaction_id")
+        .distinct()
+    )
+    seen = closed.unionByName(earlier).distinct().withColumn("_seen", F.lit(True))
+    labelled_open = opened.join(seen, "transaction_id", "left").select(
+        F.when(F.col("_seen"), F.lit("corrected")).otherwise(F.lit("new")).alias("event_type")
+    )
+    deleted = closed.join(opened, "transaction_id", "left_anti").select(F.lit("deleted").alias("event_type"))
+    return (
+        labelled_open.unionByName(deleted)
+        .groupBy("event_type")
+        .agg(F.count(F.lit(1)).alias("event_count"))
+        .select(
+            F.lit(d["delivery_id"]).cast("bigint").alias("delivery_id"),
+            F.lit(d["file_name"]).alias("source_file"),
+            "event_type",
+            "event_count",
+        )
+    )
+
+
 def replay_into(warehouse: Warehouse, cut_files: DataFrame, cut_rows: DataFrame, max_load_seq: int | None = None) -> None:
     """Backfill: write raw, history and ledger for all pending deliveries in one pass.
 
