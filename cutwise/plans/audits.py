@@ -172,7 +172,6 @@ def superseded_duplicates(cleaned: DataFrame) -> DataFrame:
     comparison, so a very large group is never gathered in one window.
     """
     with_client = cleaned.where("has_client").withColumn("_tid", C.transaction_id())
-    key = ["delivery_id", *C.KEY_COLUMNS]
     kept = with_client.groupBy("delivery_id", "_tid", *C.KEY_COLUMNS).agg(
         F.max(F.struct("row_no", *C.VALUE_COLUMNS)).alias("_kept")
     )

@@ -280,7 +280,6 @@ def replay_into(warehouse: Warehouse, cut_files: DataFrame, cut_rows: DataFrame,
     layout an incremental load leaves: closed versions under the batch that
     closed them, the final open set under the last applied batch.
     """
-    spark = warehouse.spark
     if warehouse.ledger_rows():
         raise ValueError("a backfill writes into an empty warehouse")
     deliveries = plan_deliveries(cut_files)
