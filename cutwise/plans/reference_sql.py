@@ -572,3 +572,70 @@ def history_of_first_deliveries(k: int) -> str:
         f"FROM cut_rows r JOIN taken t USING (delivery_id) WHERE t.load_seq <= {int(k)}",
     )
     return limited + f"SELECT {_HISTORY_COLUMNS} FROM history"
+
+SNAPSHOT_INTEGRITY_SQL = MODEL_CTES + """
+SELECT transaction_id, 'several_open' AS problem, count(*) AS "rows"
+FROM history WHERE valid_to IS NULL GROUP BY transaction_id HAVING count(*) > 1
+UNION ALL
+SELECT a.transaction_id, 'overlap', count(DISTINCT a.valid_from)
+FROM history a JOIN history b
+  ON a.transaction_id = b.transaction_id AND a.valid_from <> b.valid_from
+ AND a.valid_from < coalesce(b.valid_to, TIMESTAMPTZ 'infinity')
+ AND b.valid_from < coalesce(a.valid_to, TIMESTAMPTZ 'infinity')
+GROUP BY a.transaction_id
+UNION ALL
+SELECT transaction_id, 'empty_interval', count(*) FROM history WHERE valid_to <= valid_from GROUP BY transaction_id
+"""
+
+# Every distinct call replayed against the live versions at its time (validity intervals).
+_ANSWERS_CTES = MODEL_CTES + """
+, calls AS (
+  SELECT request_id, any_value(requested_at) AS requested_at, any_value(endpoint) AS endpoint,
+         any_value(id_cliente) AS id_cliente, any_value(limit_n) AS limit_n, any_value(offset_n) AS offset_n
+  FROM lookup_requests GROUP BY request_id
+), tx AS (
+  SELECT c.request_id, coalesce(c.limit_n, 100) AS lim, coalesce(c.offset_n, 0) AS off, h.transaction_id,
+         row_number() OVER (PARTITION BY c.request_id ORDER BY h.id_cliente, h.transaction_id) AS pos
+  FROM calls c JOIN history h
+    ON h.valid_from <= c.requested_at AND (h.valid_to IS NULL OR c.requested_at < h.valid_to)
+  WHERE c.endpoint = 'transactions' AND coalesce(c.limit_n, 100) >= 0 AND coalesce(c.offset_n, 0) >= 0
+), tx_items AS (
+  SELECT request_id, count(*) AS n, arg_min(transaction_id, pos) AS first_item, arg_max(transaction_id, pos) AS last_item
+  FROM tx WHERE pos > off AND pos <= off + lim GROUP BY request_id
+), client_items AS (
+  SELECT c.request_id, count(*) AS n, min(h.transaction_id) AS first_item, max(h.transaction_id) AS last_item
+  FROM calls c JOIN history h
+    ON h.id_cliente = c.id_cliente AND h.valid_from <= c.requested_at
+   AND (h.valid_to IS NULL OR c.requested_at < h.valid_to)
+  WHERE c.endpoint = 'client' GROUP BY c.request_id
+), file_items AS (
+  SELECT c.request_id, count(*) AS n, arg_min(t.file_name, t.loaded_at) AS first_item,
+         arg_max(t.file_name, t.loaded_at) AS last_item
+  FROM calls c JOIN taken t ON t.loaded_at <= c.requested_at WHERE c.endpoint = 'files' GROUP BY c.request_id
+), answers AS (
+  SELECT c.request_id, c.endpoint, c.requested_at, c.id_cliente,
+    coalesce(CASE c.endpoint WHEN 'transactions' THEN x.n WHEN 'client' THEN k.n WHEN 'files' THEN f.n END, 0)
+      AS rows_returned,
+    CASE c.endpoint WHEN 'transactions' THEN x.first_item WHEN 'client' THEN k.first_item
+                    WHEN 'files' THEN f.first_item END AS first_item,
+    CASE c.endpoint WHEN 'transactions' THEN x.last_item WHEN 'client' THEN k.last_item
+                    WHEN 'files' THEN f.last_item END AS last_item,
+    CASE WHEN c.endpoint = 'transactions' AND (coalesce(c.limit_n, 100) < 0 OR coalesce(c.offset_n, 0) < 0)
+           THEN 'invalid'
+         WHEN c.endpoint = 'client' AND k.n IS NULL THEN 'not_found' ELSE 'ok' END AS outcome
+  FROM calls c
+  LEFT JOIN tx_items x USING (request_id)
+  LEFT JOIN client_items k USING (request_id)
+  LEFT JOIN file_items f USING (request_id)
+)
+"""
+
+LOOKUP_ANSWERS_SQL = _ANSWERS_CTES + """
+SELECT request_id, endpoint, requested_at, rows_returned, first_item, last_item, outcome FROM answers
+"""
+
+LOOKUP_OUTCOMES_SQL = _ANSWERS_CTES + """
+SELECT endpoint, outcome, count(DISTINCT request_id) AS calls, CAST(sum(rows_returned) AS BIGINT) AS rows_served,
+       count(*) FILTER (WHERE endpoint = 'client' AND trim(id_cliente, ' ') = 'CLI000417') AS hot_calls
+FROM answers GROUP BY endpoint, outcome
+"""

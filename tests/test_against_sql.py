@@ -34,6 +34,9 @@ CASES = {
     "pending_cuts": sql.PENDING_CUTS_SQL,
     "quality_report": sql.QUALITY_REPORT_SQL,
     "backdated_new_transactions": sql.BACKDATED_NEW_TRANSACTIONS_SQL,
+    "snapshot_integrity": sql.SNAPSHOT_INTEGRITY_SQL,
+    "answer_lookup_requests": sql.LOOKUP_ANSWERS_SQL,
+    "lookup_outcomes": sql.LOOKUP_OUTCOMES_SQL,
 }
 
 ORDERED = {"insights_by_product": False, "net_flow": True, "page_transactions": True}
