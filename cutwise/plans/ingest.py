@@ -282,7 +282,7 @@ def replay_into(warehouse: Warehouse, cut_files: DataFrame, cut_rows: DataFrame,
     """
     if warehouse.ledger_rows():
         raise ValueError("a backfill writes into an empty warehouse")
-    deliveries = plan_deliveries(cut_files)
+    deliveries = plan_deliveries(cut_files, cut_rows)
     if max_load_seq is not None:
         taken = deliveries.taken.where(F.col("load_seq") <= max_load_seq)
         deliveries = Deliveries(deliveries.listing, taken, deliveries.file_count)

@@ -71,7 +71,7 @@ class CutModel:
 
     @cached_property
     def deliveries(self) -> dl.Deliveries:
-        return dl.plan_deliveries(self.cut_files)
+        return dl.plan_deliveries(self.cut_files, self.cut_rows)
 
     def small(self, df: DataFrame) -> DataFrame:
         return self.deliveries.small(df)
@@ -102,7 +102,7 @@ class CutModel:
     @cached_property
     def batches(self) -> DataFrame:
         """Applied batches, numbered, broadcast to joins."""
-        return self.small(dl.applied_batches(self.deliveries, self.cut_rows))
+        return self.small(dl.applied_batches(self.deliveries))
 
     @cached_property
     def numbered(self) -> DataFrame:

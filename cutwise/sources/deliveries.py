@@ -73,29 +73,48 @@ def localize(df: DataFrame) -> tuple[DataFrame, int]:
     return restored, len(rows)
 
 
-def plan_deliveries(cut_files: DataFrame) -> Deliveries:
-    """Decide which deliveries the loader takes and in which order, in one small job."""
+def plan_deliveries(cut_files: DataFrame, cut_rows: DataFrame | None = None) -> Deliveries:
+    """Decide which deliveries the loader takes, in which order, and which are applied.
+
+    One small job: windows over the file listing, plus (when ``cut_rows`` is
+    given) a two-column, map-side aggregation of the rows per delivery to
+    learn which deliveries stage anything. ``taken`` then also carries
+    ``batch_no`` (NULL for a delivery with no valid rows).
+    """
     by_name = Window.partitionBy("file_name").orderBy("delivered_at", "delivery_id")
     # The listing has one row per delivered file, so its global order is a small sort.
     arrival = Window.orderBy("delivered_at", "file_name", "delivery_id").rowsBetween(
         Window.unboundedPreceding, 0
     )
+    listing = cut_files.select("delivery_id", "file_name", "cut_date", "delivered_at", "columns")
+    if cut_rows is not None:
+        counts = delivery_client_counts(cut_rows).select("delivery_id", "with_client")
+        # At most one row per delivery id: small enough to broadcast to the listing.
+        listing = listing.join(F.broadcast(counts), "delivery_id", "left")
+    else:
+        listing = listing.withColumn("with_client", F.lit(None).cast("bigint"))
+    taken = F.col("delivery_id") == F.col("taken_delivery_id")
+    applied = taken & (F.coalesce(F.col("with_client"), F.lit(0)) > 0)
     decided = (
-        cut_files.select("delivery_id", "file_name", "cut_date", "delivered_at", "columns")
-        .withColumn("taken_delivery_id", F.first("delivery_id").over(by_name))
-        .withColumn("taken", F.col("delivery_id") == F.col("taken_delivery_id"))
+        listing.withColumn("taken_delivery_id", F.first("delivery_id").over(by_name))
+        .withColumn("taken", taken)
         .withColumn("load_seq", F.sum(F.col("taken").cast("int")).over(arrival).cast("int"))
+        .withColumn("_applied", applied)
+        .withColumn("batch_no", F.sum(F.col("_applied").cast("int")).over(arrival).cast("int"))
+        .withColumn("batch_no", F.when(F.col("_applied"), F.col("batch_no")))
+        .drop("_applied", "with_client")
     )
-    listing, file_count = localize(decided)
-    taken = listing.where("taken").select(
+    local, file_count = localize(decided)
+    taken_rows = local.where("taken").select(
         "delivery_id",
         "file_name",
         "cut_date",
         "columns",
         F.col("delivered_at").alias("loaded_at"),
         "load_seq",
+        "batch_no",
     )
-    return Deliveries(listing=listing.drop("load_seq"), taken=taken, file_count=file_count)
+    return Deliveries(listing=local.drop("load_seq", "batch_no"), taken=taken_rows, file_count=file_count)
 
 
 def delivery_client_counts(cut_rows: DataFrame) -> DataFrame:
@@ -109,18 +128,14 @@ def delivery_client_counts(cut_rows: DataFrame) -> DataFrame:
     )
 
 
-def applied_batches(deliveries: Deliveries, cut_rows: DataFrame) -> DataFrame:
-    """Taken deliveries that stage at least one row, numbered in load order.
+def applied_batches(deliveries: Deliveries) -> DataFrame:
+    """Taken deliveries that stage at least one row, numbered 1, 2, ... in load order.
 
     A delivery stages a row exactly when one of its rows has a client id, since
     every such row survives cleaning and deduplication keeps one row per key.
-    Columns: ``delivery_id, file_name, cut_date, loaded_at, load_seq, batch_no``.
+    Needs deliveries planned with their rows. Columns: ``delivery_id,
+    file_name, cut_date, loaded_at, load_seq, batch_no``.
     """
-    counts = delivery_client_counts(cut_rows).where(F.col("with_client") > 0)
-    order = Window.orderBy("load_seq")
-    batches, _ = localize(
-        deliveries.taken.join(deliveries.small(counts.select("delivery_id")), "delivery_id")
-        .select("delivery_id", "file_name", "cut_date", "loaded_at", "load_seq")
-        .withColumn("batch_no", F.row_number().over(order))
+    return deliveries.taken.where(F.col("batch_no").isNotNull()).select(
+        "delivery_id", "file_name", "cut_date", "loaded_at", "load_seq", "batch_no"
     )
-    return batches
