@@ -445,3 +445,9 @@ def quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All eight checks with a status each."""
     m = _model(spark, tables_dir)
     return quality.quality_report(m.staged, m.current, m.labelled)
+
+
+def partial_extract_alerts(spark: SparkSession, tables_dir: str, max_deleted_share: float = 0.2) -> DataFrame:
+    """Applied cuts that deleted or omitted an unusually large share of what was live."""
+    m = _model(spark, tables_dir)
+    return changes.partial_extract_alerts(m.changes, m.batches, max_deleted_share)

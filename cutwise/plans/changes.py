@@ -180,3 +180,46 @@ def layer_row_counts(raw: DataFrame, staged: DataFrame, history: DataFrame, labe
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def partial_extract_alerts(changes: DataFrame, batches: DataFrame, max_deleted_share: float = 0.2) -> DataFrame:
+    """Flag applied cuts that look like partial extracts rather than real deletions.
+
+    A full extract that omits many clients deletes all their transactions. Per
+    applied cut: transactions live before it, how many it deleted, clients
+    live before it and how many of them it omitted entirely. A cut is suspect
+    when the deleted share or the omitted-client share exceeds
+    ``max_deleted_share``. Per-client flags are aggregated map-side first, so
+    the omnibus client costs one row per task.
+    """
+    per_client = changes.groupBy("delivery_id", "id_cliente").agg(
+        F.max((F.col("change") != "new").cast("int")).alias("_before"),
+        F.max((F.col("change") != "deleted").cast("int")).alias("_now"),
+        F.count_if(F.col("change") != "new").alias("_live_before"),
+        F.count_if(F.col("change") == "deleted").alias("_deleted"),
+    )
+    per_cut = per_client.groupBy("delivery_id").agg(
+        F.sum("_live_before").cast("bigint").alias("live_before"),
+        F.sum("_deleted").cast("bigint").alias("deleted_count"),
+        F.sum("_before").cast("bigint").alias("clients_before"),
+        F.count_if((F.col("_before") == 1) & (F.col("_now") == 0)).cast("bigint").alias("clients_omitted"),
+    )
+    deleted_share = F.when(F.col("live_before") > 0, F.col("deleted_count") / F.col("live_before")).otherwise(F.lit(0.0))
+    omitted_share = F.when(F.col("clients_before") > 0, F.col("clients_omitted") / F.col("clients_before")).otherwise(
+        F.lit(0.0)
+    )
+    return (
+        per_cut.join(F.broadcast(batches.select("delivery_id", F.col("file_name").alias("source_file"), "batch_no")), "delivery_id")
+        .select(
+            "delivery_id",
+            "source_file",
+            "live_before",
+            "deleted_count",
+            deleted_share.alias("deleted_share"),
+            "clients_before",
+            "clients_omitted",
+            omitted_share.alias("omitted_client_share"),
+            ((deleted_share > max_deleted_share) | (omitted_share > max_deleted_share)).alias("suspected_partial"),
+        )
+        .orderBy("batch_no")
+    )

@@ -116,3 +116,18 @@ def test_mean_rounds_from_the_exact_quotient(spark):
     row = marts.insights_by_product(df).collect()[0]
     assert row.avg_amount == Decimal("0.00")
     assert row.total_amount == Decimal("100.00")
+
+
+def test_partial_extract_alerts(model):
+    from cutwise.plans.changes import partial_extract_alerts
+
+    rows = {r.source_file: r for r in partial_extract_alerts(model.changes, model.batches).collect()}
+    # Cut 2: A, B, C, D, E live before, C deleted; client CLI000002 omitted (1 of 4 clients).
+    two = rows["cut_002.parquet"]
+    assert (two.live_before, two.deleted_count, two.clients_before, two.clients_omitted) == (5, 1, 4, 1)
+    assert two.suspected_partial
+    # Cut 3: A, B, D, E, F live before, E deleted; client CLI000004 omitted (1 of 3 clients).
+    three = rows["cut_003.parquet"]
+    assert (three.live_before, three.deleted_count, three.clients_before, three.clients_omitted) == (5, 1, 3, 1)
+    first = rows["cut_001.parquet"]
+    assert (first.live_before, first.deleted_count, first.suspected_partial) == (0, 0, False)
