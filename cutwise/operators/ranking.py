@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cutwise.session import checkpoint_dir
+
 # Offsets tables beyond this many rows are joined without a broadcast hint.
 MAX_BROADCAST_OFFSETS = 1_000_000
 
@@ -25,6 +27,7 @@ def positions(df: DataFrame, group_cols: list[str], order_cols: list[str], parti
     that the partition each row fell into is fixed before it is used twice.
     """
     spark = df.sparkSession
+    checkpoint_dir(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = (
         df.repartitionByRange(n, *group_cols, *order_cols)
