@@ -639,3 +639,29 @@ SELECT endpoint, outcome, count(DISTINCT request_id) AS calls, CAST(sum(rows_ret
        count(*) FILTER (WHERE endpoint = 'client' AND trim(id_cliente, ' ') = 'CLI000417') AS hot_calls
 FROM answers GROUP BY endpoint, outcome
 """
+
+PARTIAL_EXTRACT_ALERTS_SQL = MODEL_CTES + """
+, per_client AS (
+  SELECT delivery_id, id_cliente,
+         max(CASE WHEN change <> 'new' THEN 1 ELSE 0 END) AS was_live,
+         max(CASE WHEN change <> 'deleted' THEN 1 ELSE 0 END) AS is_live,
+         count(*) FILTER (WHERE change <> 'new') AS live_before,
+         count(*) FILTER (WHERE change = 'deleted') AS deleted
+  FROM changes GROUP BY delivery_id, id_cliente
+), per_cut AS (
+  SELECT p.delivery_id, b.file_name AS source_file, b.batch_no,
+         CAST(sum(p.live_before) AS BIGINT) AS live_before, CAST(sum(p.deleted) AS BIGINT) AS deleted_count,
+         CAST(sum(p.was_live) AS BIGINT) AS clients_before,
+         count(*) FILTER (WHERE p.was_live = 1 AND p.is_live = 0) AS clients_omitted
+  FROM per_client p JOIN batches b USING (delivery_id)
+  GROUP BY p.delivery_id, b.file_name, b.batch_no
+)
+SELECT delivery_id, source_file, live_before, deleted_count,
+       CASE WHEN live_before > 0 THEN deleted_count / live_before ELSE 0.0 END AS deleted_share,
+       clients_before, clients_omitted,
+       CASE WHEN clients_before > 0 THEN clients_omitted / clients_before ELSE 0.0 END AS omitted_client_share,
+       (CASE WHEN live_before > 0 THEN deleted_count / live_before ELSE 0.0 END) > 0.2
+         OR (CASE WHEN clients_before > 0 THEN clients_omitted / clients_before ELSE 0.0 END) > 0.2
+         AS suspected_partial
+FROM per_cut ORDER BY batch_no
+"""

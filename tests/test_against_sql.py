@@ -37,6 +37,7 @@ CASES = {
     "snapshot_integrity": sql.SNAPSHOT_INTEGRITY_SQL,
     "answer_lookup_requests": sql.LOOKUP_ANSWERS_SQL,
     "lookup_outcomes": sql.LOOKUP_OUTCOMES_SQL,
+    "partial_extract_alerts": sql.PARTIAL_EXTRACT_ALERTS_SQL,
 }
 
 ORDERED = {"insights_by_product": False, "net_flow": True, "page_transactions": True}
