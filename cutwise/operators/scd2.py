@@ -254,20 +254,21 @@ def label_by_transaction(history: DataFrame, deletions: DataFrame) -> DataFrame:
     """Versions and tombstones labelled per transaction.
 
     The earliest row of an id is ``new``, a tombstone is ``deleted`` and every
-    other row, returns included, is ``corrected``.
+    other row, returns included, is ``corrected``. A tombstone always follows
+    a version of its id, so the earliest row is a version: versions are
+    labelled with a window over the history as it is already partitioned,
+    and tombstones need no window at all.
     """
+    first = F.row_number().over(_by_validity()) == 1
     versions = history.select(
         "transaction_id", *BUSINESS, "source_file", "delivery_id", "valid_from", "valid_to",
         F.lit(False).alias("is_deleted"),
+        F.when(first, F.lit("new")).otherwise(F.lit("corrected")).alias("event_type"),
     )
-    rows = versions.unionByName(deletions.select(*versions.columns))
-    first = F.row_number().over(_by_validity()) == 1
-    event = (
-        F.when(F.col("is_deleted"), F.lit("deleted"))
-        .when(first, F.lit("new"))
-        .otherwise(F.lit("corrected"))
+    tombstone_rows = deletions.select(
+        *[c for c in versions.columns if c != "event_type"], F.lit("deleted").alias("event_type")
     )
-    return rows.withColumn("event_type", event).select(*LABELLED_COLUMNS)
+    return versions.unionByName(tombstone_rows).select(*LABELLED_COLUMNS)
 
 
 def label_by_client(history: DataFrame) -> DataFrame:
