@@ -4,13 +4,30 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cutwise.llm import quality_model, toxicity
+from cutwise.llm import mixing, quality_model, quality_rules, toxicity
 
 
 def table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{sf_dir}/{name}.parquet")
 
 
+#: Shares of the words in the mixture.
+TARGETS = {"clean": 0.97, "toxic": 0.015, "poor": 0.015}
+
+
+def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Counts, rule results and the verdict for every document."""
+    documents = table(spark, sf_dir, "documents")
+    return quality_rules.apply_rules(documents, quality_rules.train(documents, table(spark, sf_dir, "labels")))
+
+
+def mixture_rates(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How often to take every document so that the corpus meets the target weights."""
+    documents = table(spark, sf_dir, "documents")
+    model = mixing.train(documents, table(spark, sf_dir, "labels"))
+    return mixing.mix(documents, mixing.fit_rates(documents, model, TARGETS))
+
+
 def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
     """A quality score for every document, learnt from the labelled ones that are not held out."""
     documents = table(spark, sf_dir, "documents")
