@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cutwise.llm import mixing, quality_model, quality_rules, toxicity
+from cutwise.llm import mixing, quality_model, quality_rules, simhash, toxicity, url_filter
 
 
 def table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
@@ -21,6 +21,18 @@ def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     return quality_rules.apply_rules(documents, quality_rules.train(documents, table(spark, sf_dir, "labels")))
 
 
+def url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Rule and verdict for every page's URL; hosts fed by campaign links are listed."""
+    pages = table(spark, sf_dir, "pages").select("page_id", "url")
+    universe = pages.select(url_filter.host_of(pages["url"]).alias("key")).where("key <> ''")
+    return url_filter.judge_urls(pages, url_filter.build_cascade(url_filter.campaign_hosts(pages), universe))
+
+
+def near_duplicate_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Fingerprint and near-duplicate group of every document."""
+    return simhash.near_duplicates(table(spark, sf_dir, "documents"), shingle=4, max_bits=4)
+
+
 def mixture_rates(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How often to take every document so that the corpus meets the target weights."""
     documents = table(spark, sf_dir, "documents")
