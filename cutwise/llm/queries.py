@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cutwise.llm import mixing, quality_model, quality_rules, simhash, toxicity, url_filter
+from cutwise.llm import line_dedup, mixing, quality_model, quality_rules, simhash, toxicity, url_filter
 
 
 def table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
@@ -28,6 +28,11 @@ def url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     return url_filter.judge_urls(pages, url_filter.build_cascade(url_filter.campaign_hosts(pages), universe))
 
 
+def repeated_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every line that repeats an earlier one of the corpus, exactly or nearly."""
+    return line_dedup.repeated_lines(table(spark, sf_dir, "documents"))
+
+
 def near_duplicate_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Fingerprint and near-duplicate group of every document."""
     return simhash.near_duplicates(table(spark, sf_dir, "documents"), shingle=4, max_bits=4)
