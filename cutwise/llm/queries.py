@@ -2,9 +2,22 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
-from cutwise.llm import line_dedup, mixing, neighbours, quality_model, quality_rules, simhash, toxicity, url_filter
+from cutwise.llm import (
+    line_dedup,
+    mixing,
+    neighbours,
+    passages,
+    quality_model,
+    quality_rules,
+    segmentation,
+    simhash,
+    toxicity,
+    url_filter,
+)
 
 
 def table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
@@ -43,6 +56,21 @@ def near_duplicate_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     return simhash.near_duplicates(table(spark, sf_dir, "documents"), shingle=4, max_bits=4)
 
 
+def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every passage of 50 words or more that other documents have too."""
+    return passages.repeated_passages(table(spark, sf_dir, "documents"), least_words=50)
+
+
+def vocabulary_file() -> str:
+    """The SentencePiece vocabulary in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+
+
+def sampled_segmentations(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Two distinct sampled segmentations of every document, as piece ids."""
+    return segmentation.encode(table(spark, sf_dir, "documents"), vocabulary_file(), k=2)
+
+
 def mixture_rates(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How often to take every document so that the corpus meets the target weights."""
     documents = table(spark, sf_dir, "documents")
