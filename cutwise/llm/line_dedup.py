@@ -41,14 +41,10 @@ def shingle_hashes(line: Column, size: int) -> Column:
     return F.transform(F.array(F.encode(F.lower(line), "UTF-16BE")), cut)[0]
 
 
-def bands(hashes: Column, run: int, n_bands: int) -> Column:
+def bands(smallest: Column, run: int) -> Column:
     """Keys of the runs of ``run`` neighbours among the smallest hashes of a set."""
-    smallest = F.slice(F.sort_array(F.array_distinct(hashes)), 1, n_bands + run - 1)
-    return F.transform(
-        F.array(smallest),
-        lambda s: F.transform(
-            F.sequence(F.lit(1), F.greatest(F.lit(1), F.size(s) - (run - 1))),
-            lambda i: F.xxhash64(F.slice(s, i, F.lit(run)))))[0]
+    starts = F.sequence(F.lit(1), F.greatest(F.lit(1), F.size(smallest) - (run - 1)))
+    return F.array_distinct(F.transform(starts, lambda i: F.xxhash64(F.slice(smallest, i, F.lit(run)))))
 
 
 def similar_lines(documents: DataFrame, similarity: float, shingle: int, run: int, n_bands: int) -> DataFrame:
@@ -60,23 +56,27 @@ def similar_lines(documents: DataFrame, similarity: float, shingle: int, run: in
             lines_of(F.col("text")),
             lambda x: F.struct(line_key(x).alias("id"), shingle_hashes(x, shingle).alias("hashes")))).alias("l"))
         .where("l.id is not null")
-        .select("l.id", bands(F.col("l.hashes"), run, n_bands).alias("bands"))
+        .select("l.id", F.slice(F.sort_array(F.array_distinct("l.hashes")), 1, n_bands + run - 1).alias("smallest"))
         .dropDuplicates(["id"])
     )
-    members = signed.select(F.explode(F.array_distinct("bands")).alias("key"), "id").checkpoint()
+    members = signed.select(F.explode(bands(F.col("smallest"), run)).alias("key"), "id").checkpoint()
+    texts = None
 
     def verify(pairs: DataFrame) -> DataFrame:
+        nonlocal texts
         pairs = pairs.checkpoint()
-        needed = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-        texts = keyed.join(needed.hint("shuffle_hash"), "id", "left_semi").dropDuplicates(["id"]).checkpoint()
+        if texts is None:  # the first pairs name every line of a shared bucket, so later ones find theirs too
+            needed = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+            texts = keyed.join(needed.hint("shuffle_hash"), "id", "left_semi").dropDuplicates(["id"]).checkpoint()
         both = (
             pairs.join(texts.withColumnsRenamed({"id": "a", "line": "line_a"}), "a")
             .join(texts.withColumnsRenamed({"id": "b", "line": "line_b"}), "b")
         )
-        sets = both.select("a", "b", *(
-            F.array_distinct(shingle_hashes(F.col(f"line_{x}"), shingle)).alias(f"set_{x}") for x in "ab"))
-        shared = F.size(F.array_intersect("set_a", "set_b"))
-        return sets.where(shared >= similarity * (F.size("set_a") + F.size("set_b") - shared)).select("a", "b")
+        # Generated columns are computed once; a plain column would be again for each use in the filter.
+        sets = both.select("a", "b", F.explode(F.array(F.struct(*(
+            F.array_distinct(shingle_hashes(F.col(f"line_{x}"), shingle)).alias(x) for x in "ab")))).alias("set"))
+        shared, total = F.size(F.array_intersect("set.a", "set.b")), F.size("set.a") + F.size("set.b")
+        return sets.where(shared * (1 + similarity) >= similarity * total - 1e-9).select("a", "b")
 
     return link_buckets(members, verify=verify)
 
