@@ -82,7 +82,7 @@ def similar_lines(documents: DataFrame, similarity: float, shingle: int, run: in
 
 
 def repeated_lines(documents: DataFrame, similarity: float = 0.8, shingle: int = 8,
-                   run: int = 2, n_bands: int = 6) -> DataFrame:
+                   run: int = 3, n_bands: int = 8) -> DataFrame:
     """One row for every line to remove: doc_id, line_no (from 0), kept_doc_id, kept_line_no.
 
     The kept line is the first (by doc_id, then position) of the lines that are equal or
