@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cutwise.functions.cleaning import blank_to_null
 from cutwise.operators import quality
 from cutwise.plans import audits, changes, lookups, marts
 from cutwise.plans.ingest import Warehouse, ingest_deliveries, replay_into
@@ -30,6 +31,13 @@ def _model(spark: SparkSession, tables_dir: str) -> CutModel:
     return CutModel.from_tables(spark, tables_dir)
 
 
+def _client_model(spark: SparkSession, tables_dir: str, client: str) -> CutModel:
+    """The model over one client's rows only; batches are still numbered over all clients."""
+    m = _model(spark, tables_dir)
+    own = m.cut_rows.where(blank_to_null("id_cliente") == F.lit(client))
+    return CutModel(m.cut_files, own, deliveries=m.deliveries)
+
+
 def _ts(text: str):
     return F.lit(text).cast("timestamp")
 
@@ -356,7 +364,7 @@ def page_transactions(spark: SparkSession, tables_dir: str, limit: int = 100, of
 
 def client_transactions(spark: SparkSession, tables_dir: str, client: str = OMNIBUS_CLIENT) -> DataFrame:
     """All live transactions of one client."""
-    return lookups.client_transactions(_model(spark, tables_dir).current, client)
+    return lookups.client_transactions(_client_model(spark, tables_dir, client).current, client)
 
 
 def processed_files(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -373,7 +381,7 @@ def trace_client_raw(spark: SparkSession, tables_dir: str, client: str = OMNIBUS
 
 def trace_client_staging(spark: SparkSession, tables_dir: str, client: str = OMNIBUS_CLIENT) -> DataFrame:
     """One client's staged rows across all loaded cuts."""
-    staged = _model(spark, tables_dir).staged
+    staged = _client_model(spark, tables_dir, client).staged
     return staged.where(F.col("id_cliente") == F.lit(client)).orderBy(
         F.col("movement_date").asc_nulls_last(), F.col("loaded_at").asc_nulls_last()
     )
@@ -381,7 +389,7 @@ def trace_client_staging(spark: SparkSession, tables_dir: str, client: str = OMN
 
 def trace_client_snapshot(spark: SparkSession, tables_dir: str, client: str = OMNIBUS_CLIENT) -> DataFrame:
     """Every version of one client's transactions."""
-    history = _model(spark, tables_dir).history
+    history = _client_model(spark, tables_dir, client).history
     return history.where(F.col("id_cliente") == F.lit(client)).orderBy(
         F.col("movement_date").asc_nulls_last(), F.col("valid_from").asc_nulls_last()
     )
@@ -389,7 +397,7 @@ def trace_client_snapshot(spark: SparkSession, tables_dir: str, client: str = OM
 
 def trace_client_history(spark: SparkSession, tables_dir: str, client: str = OMNIBUS_CLIENT) -> DataFrame:
     """One client's labelled history, versions and deletions."""
-    labelled = _model(spark, tables_dir).labelled
+    labelled = _client_model(spark, tables_dir, client).labelled
     return labelled.where(F.col("id_cliente") == F.lit(client)).orderBy(
         F.col("movement_date").asc_nulls_last(), F.col("valid_from").asc_nulls_last()
     )
@@ -442,9 +450,12 @@ def snapshot_integrity(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """All eight checks with a status each."""
+    """All eight checks with a status each; a check with status ``error`` fails the job after all ran."""
     m = _model(spark, tables_dir)
-    return quality.quality_report(m.staged, m.current, m.labelled)
+    report = quality.quality_report(m.staged, m.current, m.labelled)
+    rows = report.collect()
+    quality.raise_on_errors(rows)
+    return spark.createDataFrame(rows, report.schema)
 
 
 def partial_extract_alerts(spark: SparkSession, tables_dir: str, max_deleted_share: float = 0.2) -> DataFrame:

@@ -100,21 +100,27 @@ def check_unique(current: DataFrame) -> DataFrame:
 def snapshot_integrity(history: DataFrame) -> DataFrame:
     """Broken validity per transaction: several open versions, overlaps, empty intervals.
 
-    Intervals are half-open and a NULL end is unbounded. With versions ordered
-    by start, a version overlaps an earlier one when the running maximum of
-    earlier ends passes its start, and a later one when the next start falls
-    before its end. One window pass and one aggregation, both keyed by id.
+    Intervals are half-open and a NULL end is unbounded, so an empty interval
+    overlaps nothing. With versions ordered by start, a version overlaps an earlier
+    one when the running maximum of earlier ends passes its start, and a later one
+    when a later start falls before its end. One window pass and one aggregation,
+    both keyed by id.
     """
     far = F.lit("9999-12-31 23:59:59").cast("timestamp")
     end = F.coalesce(F.col("valid_to"), far)
     order = Window.partitionBy("transaction_id").orderBy("valid_from")
     earlier = order.rowsBetween(Window.unboundedPreceding, -1)
+    later = order.rowsBetween(1, Window.unboundedFollowing)
+    filled = end > F.col("valid_from")
     flagged = history.select(
         "transaction_id",
         F.col("valid_to").isNull().alias("_open"),
         (
-            (F.max(end).over(earlier) > F.col("valid_from"))
-            | (F.lead("valid_from").over(order) < end)
+            filled
+            & (
+                F.coalesce(F.max(F.when(filled, end)).over(earlier) > F.col("valid_from"), F.lit(False))
+                | F.coalesce(F.min(F.when(filled, F.col("valid_from"))).over(later) < end, F.lit(False))
+            )
         ).alias("_overlap"),
         (F.col("valid_to") <= F.col("valid_from")).alias("_empty"),
     )

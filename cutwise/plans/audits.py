@@ -31,7 +31,7 @@ def profile_cuts(cut_files: DataFrame, cut_rows: DataFrame, deliveries: Deliveri
         F.count(F.lit(1)).alias("row_count"), (distinct + null_seen).alias(name)
     )
     files = cut_files.select("delivery_id", "file_name", F.size("columns").cast("int").alias("column_count"))
-    out = files.join(deliveries.small(per_file), "delivery_id", "left").select(
+    out = files.join(per_file, "delivery_id", "left").select(
         "delivery_id",
         "file_name",
         "column_count",
@@ -79,14 +79,14 @@ def skipped_deliveries(cut_rows: DataFrame, deliveries: Deliveries) -> DataFrame
             F.lit(-1).alias("_sign"),
         )
     )
-    rows = cut_rows.join(deliveries.small(sides), F.col("delivery_id") == F.col("_side"))
+    rows = cut_rows.join(sides, F.col("delivery_id") == F.col("_side"))
     balance = rows.groupBy("_pair", *C.BUSINESS_COLUMNS).agg(F.sum("_sign").alias("_balance"))
     differs = (
         balance.where(F.col("_balance") != 0)
         .groupBy("_pair")
         .agg(F.lit(True).alias("content_differs"))
     )
-    return pairs.join(deliveries.small(differs), F.col("delivery_id") == F.col("_pair"), "left").select(
+    return pairs.join(differs, F.col("delivery_id") == F.col("_pair"), "left").select(
         "delivery_id",
         "file_name",
         "delivered_at",

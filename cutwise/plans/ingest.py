@@ -190,7 +190,7 @@ def _single_delivery(cut_files: DataFrame, d: dict) -> Deliveries:
         "delivery_id", "file_name", "cut_date", "columns",
         F.col("delivered_at").alias("loaded_at"), F.lit(d["load_seq"]).alias("load_seq"),
     )
-    return Deliveries(listing=one_file, taken=taken, file_count=1)
+    return Deliveries(listing=one_file, taken=taken)
 
 
 def _append_raw(warehouse: Warehouse, cut_files: DataFrame, cut_rows: DataFrame, d: dict):
@@ -285,7 +285,7 @@ def replay_into(warehouse: Warehouse, cut_files: DataFrame, cut_rows: DataFrame,
     deliveries = plan_deliveries(cut_files, cut_rows)
     if max_load_seq is not None:
         taken = deliveries.taken.where(F.col("load_seq") <= max_load_seq)
-        deliveries = Deliveries(deliveries.listing, taken, deliveries.file_count)
+        deliveries = Deliveries(deliveries.listing, taken)
     model = CutModel(cut_files, cut_rows, deliveries=deliveries)
     warehouse.write_raw(model.raw)
 
@@ -304,7 +304,7 @@ def replay_into(warehouse: Warehouse, cut_files: DataFrame, cut_rows: DataFrame,
     counts = cut_rows.groupBy("delivery_id").agg(F.count(F.lit(1)).alias("raw_rows"))
     upto = taken.join(applied_seq.select("delivery_id", F.col("load_seq").alias("_applied")), "delivery_id", "left")
     so_far = Window.orderBy("load_seq").rowsBetween(Window.unboundedPreceding, 0)
-    ledger = upto.join(model.small(counts), "delivery_id", "left").select(
+    ledger = upto.join(counts, "delivery_id", "left").select(
         F.col("file_name").alias("filename"),
         F.md5(F.concat_ws("|", "file_name", F.col("delivery_id").cast("string"))).alias("batch_id"),
         F.col("loaded_at").alias("processed_at"),

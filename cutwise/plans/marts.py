@@ -89,14 +89,19 @@ NO_FUND = "(no fund)"
 def pivot_product_fund(volume: DataFrame) -> DataFrame:
     """Product by fund matrix of live transaction counts; empty cells are 0.
 
-    One column per fund (the NULL fund is labelled ``(no fund)``), products
-    sorted with NULL last. The fund list is read from the per-product-and-fund
-    volume, which is already aggregated, so listing it is cheap.
+    One column per fund, products sorted with NULL last. The NULL fund's column is
+    ``(no fund)``; a fund of that name, or named like the product column, gets ``fund: ``
+    before its name. The fund list comes from the aggregated volume.
     """
-    labelled = volume.withColumn("fund", F.coalesce(F.col("fund"), F.lit(NO_FUND)))
-    funds = sorted(r["fund"] for r in labelled.select("fund").distinct().collect())
-    wide = labelled.groupBy("product").pivot("fund", funds).agg(F.sum("transaction_count"))
-    return wide.na.fill(0, subset=funds).orderBy(F.col("product").asc_nulls_last())
+    taken = {NO_FUND, "product"}
+    funds = [r["fund"] for r in volume.select("fund").distinct().collect()]
+    names = {f: NO_FUND if f is None else f"fund: {f}" if f in taken else f for f in funds}
+    cells = [
+        F.sum(F.when(F.col("fund").eqNullSafe(F.lit(fund)), F.col("transaction_count")).otherwise(0)).alias(name)
+        for fund, name in sorted(names.items(), key=lambda item: item[1])
+    ]
+    wide = volume.groupBy("product").agg(*cells) if cells else volume.select("product")
+    return wide.orderBy(F.col("product").asc_nulls_last())
 
 
 def net_flow(current: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 ``CutModel`` wires the operators together once so that every published table,
 audit and lookup derives from the same plans:
 
-    cut_files ─► deliveries ─► taken / applied batches (small, broadcast)
+    cut_files ─► deliveries ─► taken / applied batches (small)
     cut_rows ──► raw ─► cleaned ─► staged
                           └────► tracked ─► numbered ─┬► history (versions)
                                                       └► changes (per batch)
@@ -73,13 +73,10 @@ class CutModel:
     def deliveries(self) -> dl.Deliveries:
         return dl.plan_deliveries(self.cut_files, self.cut_rows)
 
-    def small(self, df: DataFrame) -> DataFrame:
-        return self.deliveries.small(df)
-
     @cached_property
     def taken(self) -> DataFrame:
-        """Taken deliveries, broadcast to joins."""
-        return self.small(self.deliveries.taken)
+        """Taken deliveries."""
+        return self.deliveries.taken
 
     @cached_property
     def raw(self) -> DataFrame:
@@ -101,8 +98,8 @@ class CutModel:
 
     @cached_property
     def batches(self) -> DataFrame:
-        """Applied batches, numbered, broadcast to joins."""
-        return self.small(dl.applied_batches(self.deliveries))
+        """Applied batches, numbered."""
+        return dl.applied_batches(self.deliveries)
 
     @cached_property
     def numbered(self) -> DataFrame:

@@ -6,10 +6,10 @@ name it has already loaded, whatever its content. A taken delivery becomes a
 batch whose load time is its ``delivered_at``. Batches that stage at least one
 row are *applied* to the version history and numbered 1, 2, ... in load order.
 
-All tables here have one row per delivery at most: their size is bounded by
-the number of files, like a directory listing. Each is computed once by Spark
-and kept as a small local relation, so the many joins that use it neither
-recompute it nor shuffle the large row tables to meet it (it is broadcast).
+All tables here have one row per delivery at most. The decisions are computed
+once and written as a small table under the shared checkpoint folder. Its size
+on disk is known to the planner, which broadcasts it to the row tables as long
+as it is small enough.
 """
 
 from __future__ import annotations
@@ -18,13 +18,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from cutwise.functions.cleaning import has_client
-
-# Broadcast delivery-sized tables only while the listing stays below this many files.
-MAX_BROADCAST_DELIVERIES = 200_000
-
+from cutwise.session import new_work_dir
 
 @dataclass(frozen=True)
 class Deliveries:
@@ -33,44 +29,11 @@ class Deliveries:
     ``listing``: every delivery (``delivery_id, file_name, cut_date, delivered_at,
     columns``) with ``taken`` and ``taken_delivery_id`` (the taken delivery of its
     file name). ``taken``: one row per taken delivery with ``loaded_at`` and
-    ``load_seq`` (1-based arrival order). ``file_count`` bounds both.
+    ``load_seq`` (1-based arrival order).
     """
 
     listing: DataFrame
     taken: DataFrame
-    file_count: int
-
-    def small(self, df: DataFrame) -> DataFrame:
-        """Mark a table that has at most one row per delivery for broadcasting.
-
-        Beyond the bound the hint is dropped and the planner (with adaptive
-        execution) chooses the join strategy from measured sizes.
-        """
-        return F.broadcast(df) if self.file_count <= MAX_BROADCAST_DELIVERIES else df
-
-
-def localize(df: DataFrame) -> tuple[DataFrame, int]:
-    """Compute a table bounded by the number of delivered files once and keep it as a local relation.
-
-    Returns the local relation and its row count. Timestamps travel as epoch
-    microseconds so no time zone conversion can shift them on the way
-    through the driver.
-    """
-    stamps = {f.name for f in df.schema.fields if isinstance(f.dataType, T.TimestampType)}
-    encoded = df.select(*[F.unix_micros(c).alias(c) if c in stamps else F.col(c) for c in df.columns])
-    rows = encoded.collect()
-    spark = df.sparkSession
-    if rows:
-        # Literal rows keep the table inside the JVM (no Python tasks to rebuild it).
-        structs = [
-            F.struct(*[F.lit(v).cast(f.dataType).alias(f.name) for v, f in zip(row, encoded.schema.fields)])
-            for row in rows
-        ]
-        local = spark.range(1).select(F.inline(F.array(*structs)))
-    else:
-        local = spark.createDataFrame([], encoded.schema)
-    restored = local.select(*[F.timestamp_micros(c).alias(c) if c in stamps else F.col(c) for c in df.columns])
-    return restored, len(rows)
 
 
 def plan_deliveries(cut_files: DataFrame, cut_rows: DataFrame | None = None) -> Deliveries:
@@ -89,8 +52,7 @@ def plan_deliveries(cut_files: DataFrame, cut_rows: DataFrame | None = None) ->
     listing = cut_files.select("delivery_id", "file_name", "cut_date", "delivered_at", "columns")
     if cut_rows is not None:
         counts = delivery_client_counts(cut_rows).select("delivery_id", "with_client")
-        # At most one row per delivery id: small enough to broadcast to the listing.
-        listing = listing.join(F.broadcast(counts), "delivery_id", "left")
+        listing = listing.join(counts, "delivery_id", "left")
     else:
         listing = listing.withColumn("with_client", F.lit(None).cast("bigint"))
     taken = F.col("delivery_id") == F.col("taken_delivery_id")
@@ -104,8 +66,11 @@ def plan_deliveries(cut_files: DataFrame, cut_rows: DataFrame | None = None) ->
         .withColumn("batch_no", F.when(F.col("_applied"), F.col("batch_no")))
         .drop("_applied", "with_client")
     )
-    local, file_count = localize(decided)
-    taken_rows = local.where("taken").select(
+    spark = cut_files.sparkSession
+    path = new_work_dir(spark, "deliveries")
+    decided.coalesce(1).write.parquet(path)
+    stored = spark.read.schema(decided.schema).parquet(path)
+    taken_rows = stored.where("taken").select(
         "delivery_id",
         "file_name",
         "cut_date",
@@ -114,7 +79,7 @@ def plan_deliveries(cut_files: DataFrame, cut_rows: DataFrame | None = None) ->
         "load_seq",
         "batch_no",
     )
-    return Deliveries(listing=local.drop("load_seq", "batch_no"), taken=taken_rows, file_count=file_count)
+    return Deliveries(listing=stored.drop("load_seq", "batch_no"), taken=taken_rows)
 
 
 def delivery_client_counts(cut_rows: DataFrame) -> DataFrame:

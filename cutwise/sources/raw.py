@@ -83,7 +83,7 @@ def raw_rows(cut_rows: DataFrame, deliveries: Deliveries) -> DataFrame:
             "columns",
         )
     ).drop("columns")
-    return cut_rows.join(deliveries.small(per_delivery), "delivery_id").select(
+    return cut_rows.join(per_delivery, "delivery_id").select(
         "delivery_id",
         "row_no",
         *[F.when(F.col(_has(name)), F.col(name)).alias(name) for name in BUSINESS_COLUMNS],
