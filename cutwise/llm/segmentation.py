@@ -13,8 +13,8 @@ from __future__ import annotations
 import heapq
 import re
 from collections.abc import Iterator
-from itertools import accumulate
-from math import exp, log
+from itertools import islice, pairwise
+from math import log
 
 import numpy as np
 import pandas as pd
@@ -22,15 +22,30 @@ import sentencepiece
 from pyspark.sql import DataFrame
 
 SPACE = "▁"
-#: No piece reaches over the start of a blank-led word or over a line break.
-UNIT = re.compile(r"\n| *[^ \n]+| +")
-BLOCK_CHARS = 500_000
-MOST_EDGES = 6_000_000
-LONGEST_ENDING = 64
+#: No piece reaches over the start of a blank-led word, over a line break, or out of 64 letters of a longer word.
+UNIT = re.compile(r"\n| {0,64}[^ \n]{1,64}| {1,64}")
+BLOCK_CHARS = 1_000_000
+#: Lattices known per task before its memory of them starts anew.
+MOST_EDGES = 4_000_000
+
+
+class Letters(dict):
+    """For str.translate: numbers the vocabulary's characters; any other becomes its UTF-8 bytes.
+
+    The 256 bytes have the numbers from 1 on, the characters those that follow.
+    """
+
+    def __missing__(self, code: int) -> str:
+        self[code] = "".join(chr(1 + b) for b in chr(code).encode("utf-8"))
+        return self[code]
 
 
 class Pieces:
-    """The vocabulary of a SentencePiece model, with weights that fall with a piece's rank."""
+    """The vocabulary of a SentencePiece model, with weights that fall with a piece's rank.
+
+    ``steps`` and ``targets`` are the prefix tree of all pieces: a step is a state and the
+    next character. ``ids`` and ``weights`` tell which piece ends in a state, if any.
+    """
 
     def __init__(self, model_file: str) -> None:
         model = sentencepiece.SentencePieceProcessor(model_file=model_file)
@@ -39,16 +54,25 @@ class Pieces:
         plain = [i for i in range(n) if not (model.is_byte(i) or model.is_control(i) or model.is_unknown(i) or model.is_unused(i))]
         self.text = {i: model.id_to_piece(i) for i in plain}
         self.text = {i: p for i, p in self.text.items() if SPACE not in p.lstrip(SPACE)}
+        singles = sorted(p for p in self.text.values() if len(p) == 1)
+        self.letters = Letters({ord(p.replace(SPACE, " ")): chr(257 + i) for i, p in enumerate(singles)})
         total = log(sum(1 / (rank + 1) for rank in range(n)))
         ranked = sorted(self.text, key=lambda i: (-model.get_score(i), i))
-        #: A piece's id and log weight; None marks the mere beginning of a piece.
-        self.known: dict[str, tuple[int, float] | None] = {}
-        for rank, i in enumerate(ranked):
-            piece = self.text[i]
-            self.known[piece] = (i, -log(rank + 1) - total)
-            for end in range(1, len(piece)):
-                self.known.setdefault(piece[:end], None)
-        self.rarest = -log(n) - total
+        weighed = [(self.text[i].replace(SPACE, " ").translate(self.letters), i, -log(rank + 1) - total) for rank, i in enumerate(ranked)]
+        weighed += [(chr(1 + b), i, -log(n) - total) for b, i in self.byte_ids.items()]
+        self.letter_bits = (257 + len(singles)).bit_length()
+        states, steps = {"": 0}, []
+        for piece, _, _ in weighed:
+            for end in range(1, len(piece) + 1):
+                if piece[:end] not in states:
+                    steps.append(states[piece[:end - 1]] << self.letter_bits | ord(piece[end - 1]))
+                    states[piece[:end]] = len(steps)
+        order = np.argsort(steps)
+        size = np.int32 if len(states) << self.letter_bits < 1 << 31 else np.int64  # small numbers are found faster
+        self.steps, self.targets = np.array(steps, size)[order], (order + 1).astype(size)
+        self.ids, self.weights = np.full(len(states), -1), np.zeros(len(states))
+        for piece, i, weight in weighed:
+            self.ids[states[piece]], self.weights[states[piece]] = i, weight
 
     def decode(self, ids: list[int]) -> str:
         """The exact text that was encoded."""
@@ -65,11 +89,11 @@ class Pieces:
 
 
 class Lattices:
-    """The lattices met so far, as flat arrays that grow.
+    """The lattices of the units met so far, as flat arrays that grow.
 
-    A node stands for the rest of a unit, so units with a common ending share nodes. The
-    edges of node v lie next to each other; their ``upto`` is v plus the probability of
-    choosing this edge or one before it.
+    A node is a place in a unit. The edges of node v, which are the pieces that fit there,
+    lie from ``first[v]`` to ``first[v + 1]``; their ``since`` is v plus the probability of
+    choosing one before it. ``next`` is the node after an edge, -1 at a unit's end.
     """
 
     def __init__(self, pieces: Pieces) -> None:
@@ -77,82 +101,79 @@ class Lattices:
         self.clear()
 
     def clear(self) -> None:
-        self.start: dict[str, int] = {}
-        self.rest: dict[str, int] = {}  # node of each short ending
-        self.ahead: list[float] = []  # log weight of all segmentations from a node on
-        self.spelled: dict[int, tuple[int, ...]] = {}  # negative piece numbers: characters written as bytes
-        self.spelling: dict[str, int] = {}
-        self.upto, self.chance = np.zeros(0), np.zeros(0)
-        self.piece, self.next = np.zeros(0, np.int64), np.zeros(0, np.int64)
-        self.new: tuple[list, list, list, list] = ([], [], [], [])
-
-    def add(self, unit: str) -> int:
-        known, rarest, rest, ahead = self.pieces.known, self.pieces.rarest, self.rest, self.ahead
-        upto, chance, piece, after = self.new
-        text = unit.replace(SPACE, "\0").replace(" ", SPACE)
-        n = len(text)
-        done = max(0, n - LONGEST_ENDING)
-        while done < n and unit[done:] not in rest:
-            done += 1
-        nodes = {n: -1}  # by position, as far as they are looked at
-        if done < n:
-            nodes[done] = rest[unit[done:]]
-        for i in range(done - 1, -1, -1):
-            weights, numbers, ends = [], [], []
-            for j in range(i + 1, n + 1):
-                found = known.get(text[i:j], 0)
-                if found == 0:
-                    break
-                if found:
-                    if (end := nodes.get(j)) is None:
-                        end = nodes[j] = rest[unit[j:]]
-                    weights.append(found[1] + ahead[end] if j < n else found[1])
-                    numbers.append(found[0])
-                    ends.append(end)
-            if known.get(text[i]) is None:  # a character outside the vocabulary
-                code = unit[i].encode("utf-8")
-                if unit[i] not in self.spelling:
-                    self.spelling[unit[i]] = -1 - len(self.spelling)
-                    self.spelled[self.spelling[unit[i]]] = tuple(self.pieces.byte_ids[b] for b in code)
-                if (end := nodes.get(i + 1)) is None:
-                    end = nodes[i + 1] = rest[unit[i + 1:]]
-                weights.append(rarest * len(code) + (ahead[end] if i + 1 < n else 0.0))
-                numbers.append(self.spelling[unit[i]])
-                ends.append(end)
-            node = nodes[i] = len(ahead)
-            if len(weights) == 1:
-                total, shares = weights[0], (1.0,)
-            else:
-                top = max(weights)
-                shares = [exp(w - top) for w in weights]
-                whole = sum(shares)
-                total, shares = top + log(whole), [x / whole for x in shares]
-            ahead.append(total)
-            upto += [node + x for x in accumulate(shares)]
-            upto[-1] = node + 1.0
-            chance += shares
-            piece += numbers
-            after += ends
-            if n - i <= LONGEST_ENDING:
-                rest[unit[i:]] = node
-        self.start[unit] = nodes[0]
-        return nodes[0]
-
-    def settle(self) -> None:
-        """Move newly met units into the arrays."""
-        if self.new[0]:
-            self.upto, self.chance, self.piece, self.next = (
-                np.concatenate([old, np.array(new, old.dtype)])
-                for old, new in zip((self.upto, self.chance, self.piece, self.next), self.new))
-            self.new = ([], [], [], [])
+        self.units: dict[str, int] = {}
+        self.start, self.next, self.piece = (np.zeros(0, np.int32) for _ in range(3))
+        self.first = np.zeros(1, np.int64)
+        self.logs, self.chance, self.since = (np.zeros(0) for _ in range(3))
+
+    def find(self, texts: list[str]) -> list[np.ndarray]:
+        """The nodes that the units of each text start from."""
+        if len(self.logs) > MOST_EDGES:
+            self.clear()
+        units, old = self.units, len(self.units)
+        found = [np.array([units.setdefault(u, len(units)) for u in UNIT.findall(text)], np.int64) for text in texts]
+        if len(units) > old:
+            self.add(list(islice(units, old, None)))
+        return [self.start[x] for x in found]
+
+    def add(self, units: list[str]) -> None:
+        pieces = self.pieces
+        text = "\0".join([*(u.translate(pieces.letters) for u in units), ""])
+        codes = np.frombuffer(text.encode("utf-32-le"), np.int32)
+        stops = np.flatnonzero(codes == 0)
+        sizes = np.diff(stops, prepend=-1)
+        to_end = np.repeat(stops, sizes) - np.arange(len(codes))
+
+        at, depth, fits = np.flatnonzero(codes), 0, []
+        state = np.zeros(len(at), pieces.steps.dtype)
+        while depth == 0 or len(at):
+            step = state << pieces.letter_bits | codes[at + depth]
+            slot = np.minimum(np.searchsorted(pieces.steps, step), len(pieces.steps) - 1)
+            known = pieces.steps[slot] == step
+            at, state, depth = at[known], pieces.targets[slot[known]], depth + 1
+            whole = pieces.ids[state] >= 0
+            fits.append((at[whole], at[whole] + depth, state[whole]))
+        begin, end, state = (np.concatenate(x) for x in zip(*fits))
+        order = np.argsort(to_end[begin] * len(codes) + begin, kind="stable")
+        begin, end, state = begin[order], end[order], state[order]
+
+        starts = np.flatnonzero(np.diff(begin, prepend=-1))
+        n, nodes = len(starts), len(self.first) - 1
+        first = np.append(starts, len(begin))
+        node = np.full(len(codes), -1, np.int32)
+        node[begin[starts]] = np.arange(nodes, nodes + n)
+        # From the units' ends on, a node adds up the weights of all that can follow it.
+        logs, ahead = pieces.weights[state], np.zeros(len(codes))
+        levels = np.append(np.flatnonzero(np.diff(to_end[begin[starts]], prepend=0)), n)
+        for low, high in pairwise(levels.tolist()):
+            a, b = first[low], first[high]
+            logs[a:b] += ahead[end[a:b]]
+            ahead[begin[starts[low:high]]] = np.logaddexp.reduceat(logs[a:b], starts[low:high] - a)
+        logs -= ahead[begin]
+        chance = np.exp(logs)
+        before = np.cumsum(chance) - chance
+        since = before - np.repeat(before[starts] - np.arange(nodes, nodes + n), np.diff(first))
+        self.first = np.append(self.first, first[1:] + len(self.logs))
+        for name, new in (("logs", logs), ("chance", chance), ("since", since), ("piece", pieces.ids[state]),
+                          ("next", node[end]), ("start", node[stops - sizes + 1])):
+            setattr(self, name, np.concatenate([old := getattr(self, name), new.astype(old.dtype)]))
+
+    def siblings(self, edge: int) -> tuple[int, int]:
+        """The range of the edges that leave the same node."""
+        node = int(np.searchsorted(self.first, edge, side="right"))
+        return int(self.first[node - 1]), int(self.first[node])
 
     def walk(self, nodes: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """A random path from every node to its unit's end: all edges in order, and their number per node."""
         steps, counts = [], np.zeros(len(nodes), np.int64)
         rows, at = np.arange(len(nodes)), nodes
         while len(rows):
-            edges = np.searchsorted(self.upto, at + uniform(keys[rows] + np.uint64(len(steps))), side="right")
-            edges = np.minimum(edges, len(self.upto) - 1)
+            draw = at + uniform(keys[rows] + np.uint64(len(steps)))
+            edges = self.first[at + 1] - 1  # the longest piece, which is mostly the one
+            back = np.flatnonzero(self.since[edges] > draw)
+            while len(back):
+                edges[back] -= 1
+                back = back[self.since[edges[back]] > draw[back]]
             steps.append((rows, edges))
             counts[rows] += 1
             at = self.next[edges]
@@ -191,8 +212,7 @@ class Search:
 
     def close(self, lattices: Lattices, path: np.ndarray, most: float, first: int, left_out: float, k: int) -> None:
         """Record a path, and open the regions next to it from place ``first`` on."""
-        chance = lattices.chance[path]
-        logs = np.log(np.maximum(chance, 1e-300))
+        chance, logs = lattices.chance[path], lattices.logs[path]
         self.found.append((path, float(logs.sum()), most))
         others = 1 - chance[first:]
         if len(others):
@@ -201,7 +221,8 @@ class Search:
             mass = logs[:first].sum() + np.cumsum(logs[first:]) - logs[first:] + np.log(np.where(others > 1e-9, others, 0))
         noise = np.log(-np.log(uniform(self.keys(len(path))[first:] ^ np.uint64(0x5555555555555555))))
         bounds = -np.logaddexp(-most, noise - mass)
-        for i in np.argsort(-bounds, kind="stable")[:k + 1]:
+        best = np.argpartition(-bounds, k)[:k + 1] if len(bounds) > k + 1 else range(len(bounds))
+        for i in best:
             if bounds[i] > -np.inf:
                 before = left_out if i == 0 else 0.0
                 excluded = self.excluded if i == 0 and before else ()
@@ -212,12 +233,7 @@ class Search:
 
 def sample_block(lattices: Lattices, texts: list[str], row_keys: list[int], k: int) -> list[Search]:
     """Up to ``k`` distinct segmentations of each text; all texts take each step together."""
-    searches = []
-    for text, key in zip(texts, row_keys):
-        known, add = lattices.start, lattices.add
-        starts = [known[u] if u in known else add(u) for u in UNIT.findall(text)]
-        searches.append(Search(np.array(starts, np.int64), key))
-    lattices.settle()
+    searches = [Search(starts, key) for starts, key in zip(lattices.find(texts), row_keys)]
     for turn in range(k):
         jobs = []  # search, part of the path that is fixed, nodes to go on from, bound, place, chance left out
         for s in searches:
@@ -227,7 +243,7 @@ def sample_block(lattices: Lattices, texts: list[str], row_keys: list[int], k: i
             elif s.regions:
                 bound, _, place, path, excluded = heapq.heappop(s.regions)
                 s.excluded = excluded
-                low, high = siblings(lattices, int(path[place]))
+                low, high = lattices.siblings(int(path[place]))
                 chance = lattices.chance[low:high].copy()
                 chance[[e - low for e in excluded]] = 0
                 draw = float(uniform(s.keys(1) ^ np.uint64(0x3333333333333333))[0]) * chance.sum()
@@ -250,19 +266,6 @@ def sample_block(lattices: Lattices, texts: list[str], row_keys: list[int], k: i
     return searches
 
 
-def siblings(lattices: Lattices, edge: int) -> tuple[int, int]:
-    """The range of the edges that leave the same node."""
-    node = int(np.floor(lattices.upto[edge] - lattices.chance[edge] / 2))
-    return int(np.searchsorted(lattices.upto, node, side="right")), int(np.searchsorted(lattices.upto, node + 1, side="left")) + 1
-
-
-def piece_ids(lattices: Lattices, path: np.ndarray) -> np.ndarray:
-    numbers = lattices.piece[path]
-    if (numbers >= 0).all():
-        return numbers
-    return np.array([i for x in numbers.tolist() for i in (lattices.spelled[x] if x < 0 else (x,))], np.int64)
-
-
 def encode(documents: DataFrame, model_file: str, k: int = 2, seed: int = 1) -> DataFrame:
     """Rows (doc_id, sample, ids, log_probability, log_inclusion), ``k`` for each document.
 
@@ -286,13 +289,11 @@ def encode(documents: DataFrame, model_file: str, k: int = 2, seed: int = 1) ->
                 while end < len(texts) and (end == start or size + len(texts[end]) <= BLOCK_CHARS):
                     size += len(texts[end])
                     end += 1
-                if len(lattices.upto) > MOST_EDGES:
-                    lattices.clear()
                 rows = []
                 for doc_id, search in zip(ids[start:end], sample_block(lattices, texts[start:end], keys[start:end], k)):
                     limit = -search.regions[0][0] if search.regions else -np.inf
                     for i, (path, chance, _) in enumerate(search.found):
-                        rows.append((doc_id, i + 1, piece_ids(lattices, path), chance, log_inclusion(chance - limit)))
+                        rows.append((doc_id, i + 1, lattices.piece[path], chance, log_inclusion(chance - limit)))
                 out = pd.DataFrame(rows, columns=["doc_id", "sample", "ids", "log_probability", "log_inclusion"])
                 yield out.astype({"doc_id": "Int64"})
                 start = end
