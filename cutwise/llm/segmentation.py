@@ -206,9 +206,13 @@ class Search:
         self.regions: list[tuple] = []
         self.found: list[tuple[np.ndarray, float, float]] = []
 
+    def numbers(self, low: int, high: int) -> np.ndarray:
+        """One for each place from ``low`` to ``high``, different in every round."""
+        return np.arange(low + 1, high + 1, dtype=np.uint64) + (self.key + np.uint64(len(self.found) << 40))
+
     def keys(self, n: int) -> np.ndarray:
-        """Apart by more than the steps of a path, and different in every round."""
-        return scrambled(self.key + np.uint64(len(self.found) << 40) + np.arange(1, n + 1, dtype=np.uint64))
+        """Apart by more than the steps of a path."""
+        return scrambled(self.numbers(0, n))
 
     def close(self, lattices: Lattices, path: np.ndarray, most: float, first: int, left_out: float, k: int) -> None:
         """Record a path, and open the regions next to it from place ``first`` on."""
@@ -219,7 +223,7 @@ class Search:
             others[0] -= left_out
         with np.errstate(divide="ignore"):
             mass = logs[:first].sum() + np.cumsum(logs[first:]) - logs[first:] + np.log(np.where(others > 1e-9, others, 0))
-        noise = np.log(-np.log(uniform(self.keys(len(path))[first:] ^ np.uint64(0x5555555555555555))))
+        noise = np.log(-np.log(uniform(self.numbers(first, len(path)) ^ np.uint64(0x5555555555555555))))
         bounds = -np.logaddexp(-most, noise - mass)
         best = np.argpartition(-bounds, k)[:k + 1] if len(bounds) > k + 1 else range(len(bounds))
         for i in best:
