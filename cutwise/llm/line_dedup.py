@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cutwise.llm.links import link_buckets
+from cutwise.llm.links import link_buckets, stored
 from cutwise.session import checkpoint_dir
 
 
@@ -59,15 +59,15 @@ def similar_lines(documents: DataFrame, similarity: float, shingle: int, run: in
         .select("l.id", F.slice(F.sort_array(F.array_distinct("l.hashes")), 1, n_bands + run - 1).alias("smallest"))
         .dropDuplicates(["id"])
     )
-    members = signed.select(F.explode(bands(F.col("smallest"), run)).alias("key"), "id").checkpoint()
+    members = stored(signed.select(F.explode(bands(F.col("smallest"), run)).alias("key"), "id"))
     texts = None
 
     def verify(pairs: DataFrame) -> DataFrame:
         nonlocal texts
-        pairs = pairs.checkpoint()
+        pairs = stored(pairs)
         if texts is None:  # the first pairs name every line of a shared bucket, so later ones find theirs too
             needed = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-            texts = keyed.join(needed.hint("shuffle_hash"), "id", "left_semi").dropDuplicates(["id"]).checkpoint()
+            texts = stored(keyed.join(needed.hint("shuffle_hash"), "id", "left_semi").dropDuplicates(["id"]))
         both = (
             pairs.join(texts.withColumnsRenamed({"id": "a", "line": "line_a"}), "a")
             .join(texts.withColumnsRenamed({"id": "b", "line": "line_b"}), "b")

@@ -7,7 +7,14 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cutwise.session import checkpoint_dir
+from cutwise.session import checkpoint_dir, new_work_dir
+
+
+def stored(table: DataFrame) -> DataFrame:
+    """The table as compressed files in the shared work folder, several times smaller than a checkpoint."""
+    folder = new_work_dir(table.sparkSession, "links")
+    table.write.option("compression", "zstd").parquet(folder)
+    return table.sparkSession.read.schema(table.schema).parquet(folder)
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -54,7 +61,7 @@ def link_buckets(members: DataFrame, near: Callable[[Column, Column], Column] |
     test = near or (lambda a, b: F.lit(True))
     check = verify or (lambda pairs: pairs)
     firsts = members.groupBy("key").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first <> last")
-    held = members.join(firsts.select("key", "first"), "key").checkpoint()
+    held = stored(members.join(firsts.select("key", "first"), "key"))
     stars = held.where(F.col("id") != F.col("first")).select(F.col("id").alias("a"), F.col("first").alias("b"))
     links = check(stars.where(test(F.col("a"), F.col("b"))).distinct()).checkpoint()
     parts = connected_components(links)
