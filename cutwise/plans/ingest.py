@@ -20,6 +20,7 @@ state as an uninterrupted run, and each step costs one cut, not the history.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -218,12 +219,14 @@ def archive_delivery(warehouse: Warehouse, cut_files: DataFrame, cut_rows: DataF
     warehouse.write_ledger(_ledger_row(warehouse.spark, d, stats["raw_rows"], None))
 
 
-def apply_delivery(warehouse: Warehouse, cut_files: DataFrame, cut_rows: DataFrame, d: dict, state_seq: int) -> int:
+def apply_delivery(warehouse: Warehouse, cut_files: DataFrame, cut_rows: DataFrame, d: dict, state_seq: int,
+                   after_step: Callable[[dict], None] | None = None) -> int:
     """Load one taken delivery and return the sequence whose open set is now current.
 
     Raw rows first, then the history step (only for a delivery that stages
     rows), then the ledger row, so a stop at any point leaves no ledger row
-    for a partly applied delivery.
+    for a partly applied delivery. ``after_step`` runs between the last two, for
+    results that must not be lost either.
     """
     raw, stats = _append_raw(warehouse, cut_files, cut_rows, d)
     if stats["with_client"] > 0:
@@ -231,6 +234,8 @@ def apply_delivery(warehouse: Warehouse, cut_files: DataFrame, cut_rows: DataFra
         opened = scd2.apply_cut(warehouse.open_versions(state_seq), cut, _load_time(d))
         warehouse.write_history(opened.withColumn("load_seq", F.lit(d["load_seq"])))
         state_seq = d["load_seq"]
+        if after_step:
+            after_step(d)
     warehouse.write_ledger(_ledger_row(warehouse.spark, d, stats["raw_rows"], state_seq))
     return state_seq
 
