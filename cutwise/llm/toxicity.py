@@ -1,7 +1,7 @@
 """Toxicity from compression lengths under two zstandard dictionaries.
 
-One dictionary is trained on what only toxic documents say, one on ordinary
-text. A window (one word with its surrounding blanks) that compresses much
+One dictionary holds the words that only toxic documents say, one is trained on
+ordinary text. A window (one word with its surrounding blanks) that compresses much
 better with the first was seen in toxic documents before. Before compression
 each byte is written as a fixed code of four bytes: lengths come in whole
 bytes, and this makes each character's share of them large enough to compare.
@@ -81,12 +81,13 @@ def different_words(text: str | None) -> set[str]:
     return set(WORD.findall((text or "").lower()))
 
 
-def fit(rows: list[tuple[set[str], int]], toxic_size: int = 16_384, ordinary_size: int = 65_536,
-        least_share: float = 0.03, telling_odds: float = 20.0) -> CompressionModel | None:
+def fit(rows: list[tuple[set[str], int]], toxic_size: int = 262_144, ordinary_size: int = 65_536,
+        least_documents: int = 3, telling_odds: float = 20.0) -> CompressionModel | None:
     """Train on two thirds of the rows, calibrate on the rest; None if there is too little text.
 
-    The toxic dictionary learns words that ``least_share`` of the toxic documents use
-    and ordinary ones hardly do. A pair of lengths counts as evidence if it is
+    The toxic dictionary holds the words that ``least_documents`` toxic documents use and
+    ordinary ones hardly do. This is a count and not a share, so that the toxic language of
+    a small group gets in too; the commonest words stay if they exceed ``toxic_size`` bytes. A pair of lengths counts as evidence if it is
     ``telling_odds`` times as common in toxic documents.
     """
     train, rest = [r for i, r in enumerate(rows) if i % 3], [r for i, r in enumerate(rows) if not i % 3]
@@ -94,15 +95,14 @@ def fit(rows: list[tuple[set[str], int]], toxic_size: int = 16_384, ordinary_siz
     used = [Counter(w for words, y in train if y == label for w in words) for label in (0, 1)]
     typical = {
         w for w, k in used[1].items()
-        if k >= max(3, least_share * n[1]) and k * n[0] > telling_odds * used[0][w] * n[1]}
-    samples = [[
-        widened((" " + " ".join(said) + " ").encode("utf-8", "replace"))
-        for words, y in train if y == label and (said := sorted(words & typical if label else words))
-    ] for label in (0, 1)]
+        if k >= least_documents and k * n[0] > telling_odds * used[0][w] * n[1]}
+    if not typical:
+        return None
+    said = " ".join(sorted(typical, key=lambda w: (used[1][w], w)))
+    toxic = widened(f" {said} ".encode("utf-8", "replace"))[-toxic_size:]
+    samples = [widened((" " + " ".join(sorted(words)) + " ").encode("utf-8", "replace")) for words, y in train if y == 0 and words]
     try:
-        toxic, ordinary = (
-            zstandard.train_dictionary(size, texts, k=64, d=8).as_bytes()
-            for size, texts in ((toxic_size, samples[1]), (ordinary_size, samples[0])))
+        ordinary = zstandard.train_dictionary(ordinary_size, samples, k=64, d=8).as_bytes()
     except (zstandard.ZstdError, ValueError):  # too few samples to train on
         return None
     model = CompressionModel(toxic, ordinary)
