@@ -136,4 +136,4 @@ def judge_urls(pages: DataFrame, levels: tuple[bytes, ...], rules: tuple[Rule, .
         fitting_rule(host, path, rules, "text").alias("rule"),
         F.coalesce(
             fitting_rule(host, path, rules, "verdict"),
-            F.when(is_listed(host, levels), F.lit("block")).otherwise(F.lit("allow"))).alias("verdict"))
+            F.when((host != "") & is_listed(host, levels), F.lit("block")).otherwise(F.lit("allow"))).alias("verdict"))
