@@ -3,21 +3,24 @@
 Every job has the signature ``job(spark, tables_dir, **parameters)``, where
 ``tables_dir`` holds ``cut_files.parquet``, ``cut_rows.parquet`` and
 ``lookup_requests.parquet``. Jobs that persist tables (the raw archive, the
-ledger, the version history, quarantine, published marts) write them into a
-fresh folder under the session's ``spark.checkpoint.dir`` and return what they
-wrote, read back.
+ledger, the version history, quarantine, published marts) return what they wrote,
+read back. They take the folder of a lasting warehouse as ``root``; without it, they
+work in a fresh one under the session's ``spark.checkpoint.dir``.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cutwise.functions.cleaning import blank_to_null
 from cutwise.operators import quality
-from cutwise.plans import audits, changes, lookups, marts
-from cutwise.plans.ingest import Warehouse, ingest_deliveries, replay_into
+from cutwise.plans import audits, changes, lookups, marts, publishing, recovery, schedule
+from cutwise.plans.ingest import ingest_deliveries, load_raw_only, replay_into
 from cutwise.plans.model import CutModel
+from cutwise.plans.warehouse import Warehouse
 from cutwise.session import new_work_dir, use_utc
 from cutwise.sources import deliveries as dl
 from cutwise.sources.raw import delivery_rows
@@ -38,6 +41,23 @@ def _client_model(spark: SparkSession, tables_dir: str, client: str) -> CutModel
     return CutModel(m.cut_files, own, deliveries=m.deliveries)
 
 
+def _warehouse(spark: SparkSession, root: str | None, purpose: str) -> Warehouse:
+    use_utc(spark)
+    return Warehouse(spark, root or new_work_dir(spark, purpose))
+
+
+def _cut_tables(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+    return read_table(spark, tables_dir, CUT_FILES), read_table(spark, tables_dir, CUT_ROWS)
+
+
+def _loaded(spark: SparkSession, tables_dir: str, root: str | None, purpose: str) -> Warehouse:
+    """A warehouse with every delivery loaded: at once if it is empty, else the pending ones."""
+    warehouse = _warehouse(spark, root, purpose)
+    load = ingest_deliveries if warehouse.loads() else replay_into
+    load(warehouse, *_cut_tables(spark, tables_dir))
+    return warehouse
+
+
 def _ts(text: str):
     return F.lit(text).cast("timestamp")
 
@@ -45,34 +65,28 @@ def _ts(text: str):
 # --- loading -----------------------------------------------------------------
 
 
-def ingest_cuts(spark: SparkSession, tables_dir: str) -> DataFrame:
+def ingest_cuts(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Load every delivered cut once, in arrival order, keeping every version.
 
-    Runs the incremental loader batch by batch into a fresh warehouse and
-    returns the stored version history.
+    Runs the incremental loader batch by batch and returns the stored version history.
     """
-    use_utc(spark)
-    warehouse = Warehouse(spark, new_work_dir(spark, "ingest"))
-    ingest_deliveries(warehouse, read_table(spark, tables_dir, CUT_FILES), read_table(spark, tables_dir, CUT_ROWS))
+    warehouse = _warehouse(spark, root, "ingest")
+    ingest_deliveries(warehouse, *_cut_tables(spark, tables_dir))
     return warehouse.history()
 
 
-def replay_cuts(spark: SparkSession, tables_dir: str) -> DataFrame:
+def replay_cuts(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Rebuild the whole version history in one set-based pass, as a backfill."""
-    use_utc(spark)
-    warehouse = Warehouse(spark, new_work_dir(spark, "replay"))
-    replay_into(warehouse, read_table(spark, tables_dir, CUT_FILES), read_table(spark, tables_dir, CUT_ROWS))
+    warehouse = _warehouse(spark, root, "replay")
+    replay_into(warehouse, *_cut_tables(spark, tables_dir))
     return warehouse.history()
 
 
 def apply_one_cut(spark: SparkSession, tables_dir: str, k: int = 6) -> DataFrame:
     """Apply the (k+1)-th taken delivery to the stored history of the first k."""
-    use_utc(spark)
-    cut_files = read_table(spark, tables_dir, CUT_FILES)
-    cut_rows = read_table(spark, tables_dir, CUT_ROWS)
-    warehouse = Warehouse(spark, new_work_dir(spark, "apply"))
-    replay_into(warehouse, cut_files, cut_rows, max_load_seq=k)
-    ingest_deliveries(warehouse, cut_files, cut_rows, max_load_seq=k + 1)
+    warehouse = _warehouse(spark, None, "apply")
+    replay_into(warehouse, *_cut_tables(spark, tables_dir), max_load_seq=k)
+    ingest_deliveries(warehouse, *_cut_tables(spark, tables_dir), max_load_seq=k + 1)
     return warehouse.history()
 
 
@@ -87,19 +101,10 @@ def pending_cuts(
     return audits.pending_cuts(read_table(spark, tables_dir, CUT_FILES), _ts(ledger_cutoff), _ts(run_time))
 
 
-def load_raw(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Append each taken delivery to the raw archive with lineage and record it in the ledger."""
-    m = _model(spark, tables_dir)
-    warehouse = Warehouse(spark, new_work_dir(spark, "raw"))
-    warehouse.write_raw(m.raw)
-    warehouse.write_ledger(
-        lookups.processed_files(m.deliveries.taken, dl.delivery_client_counts(m.cut_rows)).join(
-            m.deliveries.taken.select(
-                F.col("file_name").alias("filename"), "delivery_id", F.col("load_seq").cast("int").alias("load_seq")
-            ),
-            "filename",
-        ).withColumn("state_seq", F.lit(None).cast("int"))
-    )
+def load_raw(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Append each delivery not yet loaded to the raw archive with lineage and record it in the ledger."""
+    warehouse = _warehouse(spark, root, "raw")
+    load_raw_only(warehouse, *_cut_tables(spark, tables_dir))
     return warehouse.raw()
 
 
@@ -115,35 +120,48 @@ def stage_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _model(spark, tables_dir).staged
 
 
-def publish_marts(spark: SparkSession, tables_dir: str) -> DataFrame:
+def publish_marts(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Load all cuts, replace the four published tables, then run the quality report.
 
     Returns one row per written table with its row count. An error-level
     check fails the job after every check ran; the tables stay published.
     """
-    use_utc(spark)
-    cut_files = read_table(spark, tables_dir, CUT_FILES)
-    cut_rows = read_table(spark, tables_dir, CUT_ROWS)
-    root = new_work_dir(spark, "publish")
-    warehouse = Warehouse(spark, f"{root}/warehouse")
-    replay_into(warehouse, cut_files, cut_rows)
-    m = CutModel(cut_files, cut_rows, history=warehouse.history())
-    by_product = marts.insights_by_product(m.current)
-    tables = {
-        "current": m.current,
-        "history": m.labelled,
-        "by_product": by_product,
-        "by_change": marts.event_counts(m.labelled),
-    }
-    counts = []
-    for name, df in tables.items():
-        path = f"{root}/marts/{name}"
-        df.write.mode("overwrite").parquet(path)
-        counts.append((name, spark.read.parquet(path).count()))
-    published = {name: spark.read.parquet(f"{root}/marts/{name}") for name in tables}
-    report = quality.quality_report(m.staged, published["current"], published["history"]).collect()
-    quality.raise_on_errors(report)
-    return spark.createDataFrame(counts, "table_name string, row_count bigint")
+    counts = publishing.publish_marts(_loaded(spark, tables_dir, root, "publish"))
+    return spark.createDataFrame(sorted(counts.items()), "table_name string, row_count bigint")
+
+
+def restore_as_of(spark: SparkSession, tables_dir: str, delivery_id: int = 4810233689, root: str | None = None) -> DataFrame:
+    """Load all cuts, then put the warehouse back to the moment right after one delivery; return its history."""
+    warehouse = _loaded(spark, tables_dir, root, "restore")
+    recovery.restore_as_of(warehouse, read_table(spark, tables_dir, CUT_FILES), delivery_id)
+    return warehouse.history()
+
+
+def repair_history(
+    spark: SparkSession,
+    tables_dir: str,
+    withdrawn: tuple[int, ...] = (4810233773,),
+    replaced: tuple[tuple[int, int], ...] = ((4810233185, 4810234025),),
+    root: str | None = None,
+) -> DataFrame:
+    """Load all cuts, then take bad ones out of the history and put resends in place of others."""
+    warehouse = _loaded(spark, tables_dir, root, "repair")
+    recovery.repair_history(warehouse, *_cut_tables(spark, tables_dir), list(withdrawn), dict(replaced))
+    return warehouse.history()
+
+
+def daily_runs(
+    spark: SparkSession, tables_dir: str, first: str = "2026-09-15", last: str = "2026-09-27", root: str | None = None
+) -> DataFrame:
+    """Run the loader at noon of each day on one lasting warehouse and report what every run did."""
+    begin, end = (dt.datetime.fromisoformat(f"{day}T12:00:00+00:00") for day in (first, last))
+    times = [begin + dt.timedelta(days=n) for n in range((end - begin).days + 1)]
+    return schedule.run_daily(_warehouse(spark, root, "daily"), *_cut_tables(spark, tables_dir), times)
+
+
+def publish_client_index(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Load all cuts, then publish the live transactions in listing order with their index by client."""
+    return publishing.publish_client_index(_loaded(spark, tables_dir, root, "client-index"))
 
 
 # --- audits of deliveries and cleaning ----------------------------------------
@@ -255,7 +273,7 @@ def state_as_of(spark: SparkSession, tables_dir: str, at: str = "2026-09-21 12:0
 def transaction_lifecycle(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per transaction: first seen, versions, corrections, deletions, live, last change."""
     m = _model(spark, tables_dir)
-    return changes.transaction_lifecycle(m.history, m.deletions)
+    return changes.transaction_lifecycle(m.versions, m.deletions)
 
 
 def client_change_summary(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -25,7 +25,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cutwise.sources.tables import HISTORY_COLUMNS
+from cutwise.sources.tables import HISTORY_COLUMNS, SEQUENCE_COLUMNS
 
 BUSINESS = (
     "id_cliente",
@@ -43,8 +43,9 @@ def _by_batch() -> Window:
     return Window.partitionBy("transaction_id").orderBy("batch_no")
 
 
-def _by_validity() -> Window:
-    return Window.partitionBy("transaction_id").orderBy("valid_from")
+def _by_load() -> Window:
+    """Versions in the order of the loads that opened them; load times may coincide."""
+    return Window.partitionBy("transaction_id").orderBy("opened_seq")
 
 
 def track_rows(hashed: DataFrame, batches: DataFrame) -> DataFrame:
@@ -56,7 +57,7 @@ def track_rows(hashed: DataFrame, batches: DataFrame) -> DataFrame:
     this deduplication (per id and batch, highest ``row_no``) and every later
     window over the id, which needs no further exchange or sort.
     """
-    numbered = hashed.join(batches.select("delivery_id", "batch_no"), "delivery_id").repartition(
+    numbered = hashed.join(batches.select("delivery_id", "batch_no", "load_seq"), "delivery_id").repartition(
         "transaction_id"
     )
     last_first = Window.partitionBy("transaction_id", "batch_no").orderBy(F.col("row_no").desc())
@@ -71,8 +72,8 @@ def number_staged(tracked: DataFrame) -> DataFrame:
     """Attach to each tracked row its neighbours in the same transaction.
 
     ``tracked`` has one row per applied batch and transaction id, with
-    ``batch_no``. Adds ``prev_no``, ``prev_hash``, ``next_no``, ``next_hash``
-    and the previous value columns, all from one window over ``transaction_id``.
+    ``batch_no``. Adds ``prev_no``, ``prev_hash``, ``next_no`` and ``next_hash``,
+    all from one window over ``transaction_id``.
     """
     return tracked.select(
         "*",
@@ -80,12 +81,24 @@ def number_staged(tracked: DataFrame) -> DataFrame:
         F.lag("row_hash").over(_by_batch()).alias("prev_hash"),
         F.lead("batch_no").over(_by_batch()).alias("next_no"),
         F.lead("row_hash").over(_by_batch()).alias("next_hash"),
-        F.lag("amount").over(_by_batch()).alias("prev_amount"),
-        F.lag("description").over(_by_batch()).alias("prev_description"),
-        F.lag("commercial_name").over(_by_batch()).alias("prev_commercial_name"),
     )
 
 
+VALUES = ("amount", "description", "commercial_name")
+
+
+def _version_values(numbered: DataFrame) -> DataFrame:
+    """Add ``live`` and ``prev``: the values of the version open after the batch, and of the one before it.
+
+    A version keeps the values it began with, even if a later batch writes them in
+    another way that hashes alike.
+    """
+    so_far = _by_batch().rowsBetween(Window.unboundedPreceding, 0)
+    began = F.when(_opens_version(F.col("prev_no"), F.col("prev_hash")), F.struct(*VALUES))
+    live = numbered.withColumn("live", F.last(began, ignorenulls=True).over(so_far))
+    return live.withColumn("prev", F.lag("live").over(_by_batch()))
+
+
 def _opens_version(prev_no: Column, prev_hash: Column) -> Column:
     no = F.col("batch_no")
     return prev_no.isNull() | (prev_no != no - 1) | (prev_hash != F.col("row_hash"))
@@ -103,6 +116,7 @@ def replay(numbered: DataFrame, batches: DataFrame) -> DataFrame:
     had another hash in, the previous batch; it ends at the first later batch
     that lacks the id or changes its hash. Only boundary rows survive the
     filter, so the second window reuses the first one's partitioning and order.
+    ``opened_seq`` and ``closed_seq`` name the loads that opened and closed a version.
     """
     starts = _opens_version(F.col("prev_no"), F.col("prev_hash"))
     ends = _closes_version(F.col("next_no"), F.col("next_hash"))
@@ -113,12 +127,13 @@ def replay(numbered: DataFrame, batches: DataFrame) -> DataFrame:
     end_no = F.when(F.col("_ends"), F.col("batch_no")).otherwise(F.lead("batch_no").over(_by_batch()))
     versions = boundary.withColumn("_end_no", end_no).where("_starts")
     closing = batches.select(
-        F.col("batch_no").alias("_close_no"), F.col("loaded_at").alias("valid_to")
+        F.col("batch_no").alias("_close_no"), F.col("loaded_at").alias("valid_to"), F.col("load_seq").alias("closed_seq")
     )
     return (
         versions.join(closing, F.col("_close_no") == F.col("_end_no") + 1, "left")
         .withColumn("valid_from", F.col("loaded_at"))
-        .select(*HISTORY_COLUMNS)
+        .withColumnRenamed("load_seq", "opened_seq")
+        .select(*HISTORY_COLUMNS, *SEQUENCE_COLUMNS)
     )
 
 
@@ -136,6 +151,7 @@ def transitions(numbered: DataFrame, batches: DataFrame) -> DataFrame:
         .when(F.col("prev_hash") != F.col("row_hash"), F.lit("corrected"))
         .otherwise(F.lit("unchanged"))
     )
+    numbered = _version_values(numbered)
     staged = numbered.select(
         "delivery_id",
         "batch_no",
@@ -144,9 +160,7 @@ def transitions(numbered: DataFrame, batches: DataFrame) -> DataFrame:
         ((change == "new") & F.col("prev_no").isNotNull()).alias("returned"),
         "id_cliente",
         "movement_date",
-        "prev_amount",
-        "prev_description",
-        "prev_commercial_name",
+        *[F.col(f"prev.{c}").alias(f"prev_{c}") for c in VALUES],
         "amount",
         "description",
         "commercial_name",
@@ -165,9 +179,7 @@ def transitions(numbered: DataFrame, batches: DataFrame) -> DataFrame:
             F.lit(False).alias("returned"),
             "id_cliente",
             "movement_date",
-            F.col("amount").alias("prev_amount"),
-            F.col("description").alias("prev_description"),
-            F.col("commercial_name").alias("prev_commercial_name"),
+            *[F.col(f"live.{c}").alias(f"prev_{c}") for c in VALUES],
             F.lit(None).cast("decimal(18,2)").alias("amount"),
             F.lit(None).cast("string").alias("description"),
             F.lit(None).cast("string").alias("commercial_name"),
@@ -176,14 +188,14 @@ def transitions(numbered: DataFrame, batches: DataFrame) -> DataFrame:
     return staged.unionByName(deleted)
 
 
-def apply_cut(open_versions: DataFrame, cut: DataFrame, loaded_at: Column) -> DataFrame:
+def apply_cut(open_versions: DataFrame, cut: DataFrame, loaded_at: Column, load_seq: int, keep: bool) -> DataFrame:
     """One incremental step: apply a staged cut to the open versions.
 
-    ``open_versions`` has the history columns with NULL ``valid_to``; ``cut`` has
-    one staged row per transaction id. Returns history rows with a ``state``
-    column: ``open`` for the versions open after the step (new, corrected and
-    untouched ones) and ``closed`` for the versions the step closed. Each key
-    of the full outer join emits one or two rows through ``inline``.
+    ``open_versions`` has the history columns, with NULL ``valid_to``, and
+    ``opened_seq``; ``cut`` has one staged row per transaction id. Returns the versions
+    the step changed, with a ``part`` column: ``opened`` for new and corrected ones,
+    ``closed`` for those it ended and, with ``keep``, ``kept`` for the untouched
+    ones. Each key of the full outer join emits one or two rows through ``inline``.
     """
     o = open_versions.alias("o")
     c = cut.alias("c")
@@ -191,43 +203,48 @@ def apply_cut(open_versions: DataFrame, cut: DataFrame, loaded_at: Column) -> Da
     has_open = F.col("o.row_hash").isNotNull()
     has_cut = F.col("c.row_hash").isNotNull()
     same = has_open & has_cut & (F.col("o.row_hash") == F.col("c.row_hash"))
+    now, no_time, no_seq = F.lit(load_seq), F.lit(None).cast("timestamp"), F.lit(None).cast("int")
 
-    def version(side: str, valid_from: Column, valid_to: Column, state: str) -> Column:
+    def version(side: str, valid_from: Column, valid_to: Column, opened: Column, closed: Column, part: str) -> Column:
         fields = [F.col(f"{side}.{name}").alias(name) for name in HISTORY_COLUMNS[:12]]
         return F.struct(
             *fields,
             valid_from.alias("valid_from"),
             valid_to.alias("valid_to"),
-            F.lit(state).alias("state"),
+            opened.alias("opened_seq"),
+            closed.alias("closed_seq"),
+            F.lit(part).alias("part"),
         )
 
-    no_time = F.lit(None).cast("timestamp")
-    closed = F.when(has_open & ~same, version("o", F.col("o.valid_from"), loaded_at, "closed"))
-    opened = F.when(has_cut & ~same, version("c", loaded_at, no_time, "open"))
-    kept = F.when(same, version("o", F.col("o.valid_from"), no_time, "open"))
-    rows = F.filter(F.array(closed, opened, kept), lambda v: v.isNotNull())
-    return joined.select(F.inline(rows))
+    since, opener = F.col("o.valid_from"), F.col("o.opened_seq")
+    rows = [
+        F.when(has_open & ~same, version("o", since, loaded_at, opener, now, "closed")),
+        F.when(has_cut & ~same, version("c", loaded_at, no_time, now, no_seq, "opened")),
+    ]
+    if keep:
+        rows.append(F.when(same, version("o", since, no_time, opener, no_seq, "kept")))
+    return joined.select(F.inline(F.filter(F.array(*rows), lambda v: v.isNotNull())))
 
 
-def tombstones(history: DataFrame, taken: DataFrame) -> DataFrame:
-    """One row per deletion: a version closed by a batch that did not stage its id.
+def tombstones(versions: DataFrame, taken: DataFrame) -> DataFrame:
+    """One row per deletion: a version closed by a load that opened no other one of its id.
 
     Business columns come from the closed version; ``source_file`` and
-    ``delivery_id`` are the dropping batch's and ``valid_from`` its load time;
+    ``delivery_id`` are the dropping load's and ``valid_from`` its load time;
     ``valid_to`` is when the id next opens a version, else NULL.
-    ``taken`` maps load times to deliveries and is broadcast by the caller.
+    ``taken`` has one row per load (``load_seq, file_name, delivery_id``).
     """
-    next_from = F.lead("valid_from").over(_by_validity())
-    closed = history.withColumn("_next_from", next_from).where(
-        F.col("valid_to").isNotNull()
-        & (F.col("_next_from").isNull() | (F.col("_next_from") != F.col("valid_to")))
+    closed = (
+        versions.withColumn("_next_seq", F.lead("opened_seq").over(_by_load()))
+        .withColumn("_next_from", F.lead("valid_from").over(_by_load()))
+        .where(F.col("closed_seq").isNotNull() & (F.col("_next_seq").isNull() | (F.col("_next_seq") != F.col("closed_seq"))))
     )
     droppers = taken.select(
-        F.col("loaded_at").alias("_drop_at"),
+        F.col("load_seq").alias("_drop_seq"),
         F.col("file_name").alias("_drop_file"),
         F.col("delivery_id").alias("_drop_delivery"),
     )
-    return closed.join(droppers, F.col("_drop_at") == F.col("valid_to")).select(
+    return closed.join(droppers, F.col("_drop_seq") == F.col("closed_seq")).select(
         "transaction_id",
         *BUSINESS,
         F.col("_drop_file").alias("source_file"),
@@ -259,7 +276,7 @@ def label_by_transaction(history: DataFrame, deletions: DataFrame) -> DataFrame:
     labelled with a window over the history as it is already partitioned,
     and tombstones need no window at all.
     """
-    first = F.row_number().over(_by_validity()) == 1
+    first = F.row_number().over(_by_load()) == 1
     versions = history.select(
         "transaction_id", *BUSINESS, "source_file", "delivery_id", "valid_from", "valid_to",
         F.lit(False).alias("is_deleted"),
@@ -279,14 +296,15 @@ def label_by_client(history: DataFrame) -> DataFrame:
     on the full version key, so the omnibus client never lands in one task.
     """
     firsts = history.groupBy("id_cliente").agg(
-        F.min(F.struct("valid_from", "transaction_id")).alias("_first")
+        F.min(F.struct("valid_from", "transaction_id", "opened_seq")).alias("_first")
     ).select(
         "id_cliente",
         F.col("_first.valid_from").alias("valid_from"),
         F.col("_first.transaction_id").alias("transaction_id"),
+        F.col("_first.opened_seq").alias("opened_seq"),
         F.lit(True).alias("_is_first"),
     )
-    labelled = history.join(firsts, ["id_cliente", "valid_from", "transaction_id"], "left")
+    labelled = history.join(firsts, ["id_cliente", "valid_from", "transaction_id", "opened_seq"], "left")
     return labelled.select(
         "transaction_id", *BUSINESS, "source_file", "delivery_id", "valid_from", "valid_to",
         F.lit(False).alias("is_deleted"),

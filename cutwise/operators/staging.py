@@ -75,7 +75,7 @@ def stage(raw: DataFrame) -> DataFrame:
 
 
 def tracked_rows(raw: DataFrame) -> DataFrame:
-    """The staged row that counts for each transaction id of each delivery.
+    """The staged row that counts for each transaction id of a single delivery.
 
     Two staged rows of one delivery can share a transaction id when their keys
     differ only in ways the hash cannot see; the higher ``row_no`` counts. The
@@ -83,7 +83,7 @@ def tracked_rows(raw: DataFrame) -> DataFrame:
     so a single deduplication on the id gives the same rows as staging first.
     """
     kept = with_hashes(clean_rows(raw).where("has_client"))
-    return last_row_per(kept, "delivery_id", "transaction_id").select(*STAGED_COLUMNS)
+    return last_row_per(kept, "transaction_id").select(*STAGED_COLUMNS)
 
 
 def latest_per_transaction(staged: DataFrame) -> DataFrame:

@@ -52,18 +52,18 @@ def correction_details(changes: DataFrame) -> DataFrame:
     )
 
 
-def transaction_lifecycle(history: DataFrame, deletions: DataFrame) -> DataFrame:
+def transaction_lifecycle(versions: DataFrame, deletions: DataFrame) -> DataFrame:
     """Per transaction: first seen, versions, corrections, deletions, whether live, last change.
 
-    A version is a correction when it opens exactly when the previous one
-    closed; deletions are the tombstones. The window and the aggregation share
+    A version is a correction when the load that opened it closed the previous
+    one; deletions are the tombstones. The window and the aggregation share
     the shuffle on ``transaction_id``.
     """
-    order = Window.partitionBy("transaction_id").orderBy("valid_from")
-    versions = history.withColumn(
-        "_corrects", F.coalesce(F.lag("valid_to").over(order) == F.col("valid_from"), F.lit(False))
+    order = Window.partitionBy("transaction_id").orderBy("opened_seq")
+    marked = versions.withColumn(
+        "_corrects", F.coalesce(F.lag("closed_seq").over(order) == F.col("opened_seq"), F.lit(False))
     )
-    per_id = versions.groupBy("transaction_id").agg(
+    per_id = marked.groupBy("transaction_id").agg(
         F.min_by("id_cliente", "valid_from").alias("id_cliente"),
         F.min("valid_from").alias("first_seen"),
         F.count(F.lit(1)).alias("version_count"),

@@ -1,266 +1,130 @@
-"""Loading cuts into a stored raw archive, ledger and version history.
-
-Plain Parquet has no MERGE, and overwriting a path that the same plan reads
-destroys it. The stored layout therefore never rewrites what it reads:
-
-``raw/load_month=YYYY-MM/delivery_id=N/``
-    the raw rows of each taken delivery, as delivered, with lineage.
-``history/load_seq=S/state=open|closed/``
-    for the batch loaded S-th: the versions open after it, and the versions it closed.
-``ledger/delivery_id=N/``
-    one row per taken delivery, written last: file name, batch id, load time,
-    raw row count, its load sequence and the sequence whose open set is current.
-
-Readers trust only what the ledger lists: the open set of the latest ledger
-state plus the closed sets of ledgered batches. A batch's directories are
-replaced as a whole (dynamic partition overwrite) before its ledger row is
-written, so a run stopped at any point and started again ends in the same
-state as an uninterrupted run, and each step costs one cut, not the history.
+"""Loading cuts into a stored warehouse: one by one as they arrive, or all at once as a backfill.
+
+A delivery whose file name is in the ledger is skipped. Every other one goes through the
+same steps: append its rows to the raw archive, stage them, apply them to the open
+versions, and write the ledger last. A run stopped at any point leaves no ledger row for a
+partly applied delivery, so the next run takes it again from the start and ends in the
+same state as an uninterrupted one. Each load costs one cut and the live set, not the history.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections.abc import Callable, Iterable
+from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from cutwise.functions.cleaning import has_client
+from cutwise.functions.cleaning import BUSINESS_COLUMNS
 from cutwise.operators import scd2, staging
 from cutwise.plans.model import CutModel
-from cutwise.sources.deliveries import Deliveries, delivery_client_counts, plan_deliveries
-from cutwise.sources.raw import raw_rows
-from cutwise.sources.tables import HISTORY_COLUMNS, HISTORY_SCHEMA, LEDGER_SCHEMA, RAW_COLUMNS, RAW_SCHEMA
-
-STORED_HISTORY_SCHEMA = T.StructType(
-    [*HISTORY_SCHEMA.fields, T.StructField("load_seq", T.IntegerType()), T.StructField("state", T.StringType())]
-)
-
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(jpath)
-
-
-@dataclass(frozen=True)
-class Warehouse:
-    """The stored tables of one loader, under ``root`` (shared storage on a cluster)."""
-
-    spark: SparkSession
-    root: str
-
-    @property
-    def raw_path(self) -> str:
-        return f"{self.root}/raw"
-
-    @property
-    def history_path(self) -> str:
-        return f"{self.root}/history"
-
-    @property
-    def ledger_path(self) -> str:
-        return f"{self.root}/ledger"
-
-    def _read(self, path: str, schema) -> DataFrame:
-        if path_exists(self.spark, path):
-            return self.spark.read.schema(schema).parquet(path)
-        return self.spark.createDataFrame([], schema)
-
-    def raw(self) -> DataFrame:
-        return self._read(self.raw_path, RAW_SCHEMA).select(*RAW_COLUMNS)
-
-    def ledger(self) -> DataFrame:
-        return self._read(self.ledger_path, LEDGER_SCHEMA)
-
-    def ledger_rows(self) -> list:
-        """The ledger on the driver: one small row per loaded file."""
-        return self.ledger().select("filename", "load_seq", "state_seq").collect()
-
-    def history(self) -> DataFrame:
-        """All versions the ledger vouches for: closed sets of ledgered batches and the current open set."""
-        rows = self.ledger_rows()
-        if not rows:
-            return self.spark.createDataFrame([], HISTORY_SCHEMA)
-        last_seq = max(r["load_seq"] for r in rows)
-        state_seq = max(r["state_seq"] or 0 for r in rows)
-        stored = self._read(self.history_path, STORED_HISTORY_SCHEMA)
-        closed = (F.col("state") == "closed") & (F.col("load_seq") <= last_seq)
-        open_now = (F.col("state") == "open") & (F.col("load_seq") == state_seq)
-        return stored.where(closed | open_now).select(*HISTORY_COLUMNS)
-
-    def open_versions(self, state_seq: int) -> DataFrame:
-        stored = self._read(self.history_path, STORED_HISTORY_SCHEMA)
-        return stored.where((F.col("state") == "open") & (F.col("load_seq") == state_seq)).select(
-            *HISTORY_COLUMNS
-        )
+from cutwise.plans.warehouse import Load, Warehouse, applied, new_load_id, store_full_next, with_live_counts
+from cutwise.sources.deliveries import Deliveries, plan_deliveries
+from cutwise.sources.raw import load_month, with_listed_columns
 
-    def write_raw(self, raw: DataFrame) -> None:
-        (
-            raw.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("load_month", "delivery_id")
-            .parquet(self.raw_path)
-        )
+__all__ = [
+    "Load", "Warehouse", "apply_load", "archive", "arrivals", "ingest_deliveries", "replay_into", "step_event_counts",
+]
+
+
+def _load_time(load: Load):
+    """The load time as a Spark literal, carried as epoch microseconds."""
+    return F.timestamp_micros(F.lit(load.processed_us))
 
-    def write_history(self, rows: DataFrame) -> None:
-        """Write rows with ``load_seq`` and ``state``, replacing only the partitions they hit."""
-        (
-            rows.select(*HISTORY_COLUMNS, "load_seq", "state")
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("load_seq", "state")
-            .parquet(self.history_path)
-        )
 
-    def write_ledger(self, rows: DataFrame) -> None:
-        (
-            rows.select(*[f.name for f in LEDGER_SCHEMA.fields])
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("delivery_id")
-            .parquet(self.ledger_path)
+def archive(warehouse: Warehouse, loads: list[Load], rows: DataFrame, filename: str, delivery_id: int,
+            loaded_us: int) -> tuple[Load, bool]:
+    """Append a delivery's rows (``row_no`` and the eight text columns) to the raw archive.
+
+    Returns its ledger row, not yet written, and whether any row has a client, that is,
+    whether there is something to apply.
+    """
+    raw_id = new_load_id(delivery_id)
+    load = Load(
+        filename, delivery_id, loaded_us, load_seq=max((x.load_seq for x in loads), default=0) + 1, row_count=0,
+        raw_id=raw_id, live=loads[-1].live if loads else 0,
+    )
+    counts = warehouse.write_raw(
+        rows.select(
+            "row_no", *BUSINESS_COLUMNS,
+            F.lit(filename).alias("source_file"),
+            F.lit(delivery_id).cast("bigint").alias("delivery_id"),
+            _load_time(load).alias("loaded_at"),
+            load_month(_load_time(load)).alias("load_month"),
+            F.lit(raw_id).alias("raw_id"),
         )
+    )
+    return replace(load, row_count=counts["rows"]), counts["with_client"] > 0
 
 
-def _load_time(d: dict):
-    """The delivery's load time as a Spark literal, carried as epoch microseconds."""
-    return F.timestamp_micros(F.lit(d["delivered_us"]))
+def apply_load(warehouse: Warehouse, loads: list[Load], rows: DataFrame, filename: str, delivery_id: int, loaded_us: int,
+               after_step: Callable[[list[Load]], None] | None = None) -> list[Load]:
+    """Load one delivery on top of ``loads`` and return the ledger with it.
 
+    ``after_step`` runs between the history step and the ledger, for results that must
+    not be lost either. A delivery without valid rows changes nothing but the ledger.
+    """
+    load, has_rows = archive(warehouse, loads, rows, filename, delivery_id, loaded_us)
+    if has_rows:
+        full = store_full_next(loads)
+        cut = staging.tracked_rows(warehouse.raw_of([load]))
+        step = scd2.apply_cut(warehouse.open_versions(loads), cut, _load_time(load), load.load_seq, keep=full)
+        changed = warehouse.write_history(step.withColumn("step_id", F.lit(load.raw_id)))
+        live = load.live + changed["opened"] - changed["closed"]
+        load = replace(load, step_id=load.raw_id, opened=changed["opened"], closed=changed["closed"], live=live, full=full)
+        if after_step:
+            after_step([*loads, load])
+    warehouse.write_ledger([*loads, load])
+    return [*loads, load]
 
-def _ledger_row(spark: SparkSession, d: dict, raw_count: int, state_seq: int | None) -> DataFrame:
-    batch_id = F.md5(F.concat_ws("|", F.lit(d["file_name"]), F.lit(str(d["delivery_id"]))))
-    return spark.createDataFrame(
-        [(d["file_name"], raw_count, d["load_seq"], state_seq, d["delivery_id"])],
-        "filename string, row_count bigint, load_seq int, state_seq int, delivery_id bigint",
-    ).withColumn("batch_id", batch_id).withColumn("processed_at", _load_time(d))
 
+def arrivals(cut_files: DataFrame) -> list[dict]:
+    """The file listing on the driver, in arrival order: one small row per delivery."""
+    return [r.asDict() for r in cut_files.select(
+        "delivery_id", "file_name", "columns", "delivered_at", F.unix_micros("delivered_at").alias("delivered_us"),
+    ).orderBy("delivered_at", "file_name").collect()]
 
-def ingest_deliveries(
-    warehouse: Warehouse,
-    cut_files: DataFrame,
-    cut_rows: DataFrame,
-    max_load_seq: int | None = None,
-) -> list[int]:
-    """Load every pending delivery in arrival order, one batch at a time.
 
-    A delivery whose file name is already in the ledger is skipped. For each
-    taken delivery: append its raw rows, stage them, apply them to the stored
-    open versions and persist the step, then write its ledger row. An
-    exception stops the run at that batch; the next run resumes there.
-    ``max_load_seq`` stops after that many taken deliveries. Returns the
-    delivery ids loaded by this run.
-    """
-    listing = (
-        cut_files.select(
-            "delivery_id", "file_name", "delivered_at", F.unix_micros("delivered_at").alias("delivered_us")
-        )
-        .orderBy("delivered_at", "file_name")
-        .collect()
-    )
-    counts = {
-        r["delivery_id"]: r for r in delivery_client_counts(cut_rows).collect()
-    }
-    done = {r["filename"]: r for r in warehouse.ledger_rows()}
-    seq = max((r["load_seq"] for r in done.values()), default=0)
-    state_seq = max((r["state_seq"] or 0 for r in done.values()), default=0)
-    loaded = []
-    seen_names = set(done)
+def untaken(loads: list[Load], listing: Iterable[dict]) -> list[dict]:
+    """The first delivery of each file name that the ledger lacks."""
+    names = {x.filename for x in loads}
+    taken = []
     for d in listing:
-        if d["file_name"] in seen_names:
-            continue
-        seen_names.add(d["file_name"])
-        seq += 1
-        if max_load_seq is not None and seq > max_load_seq:
-            break
-        info = {**d.asDict(), "load_seq": seq}
-        known = counts.get(d["delivery_id"])
-        info["raw_rows"] = known["raw_rows"] if known else 0
-        info["with_client"] = known["with_client"] if known else 0
-        state_seq = apply_delivery(warehouse, cut_files, cut_rows, info, state_seq)
-        loaded.append(d["delivery_id"])
-    return loaded
-
-
-def _single_delivery(cut_files: DataFrame, d: dict) -> Deliveries:
-    one_file = cut_files.where(F.col("delivery_id") == F.lit(d["delivery_id"]))
-    taken = one_file.select(
-        "delivery_id", "file_name", "cut_date", "columns",
-        F.col("delivered_at").alias("loaded_at"), F.lit(d["load_seq"]).alias("load_seq"),
-    )
-    return Deliveries(listing=one_file, taken=taken)
+        if d["file_name"] not in names:
+            names.add(d["file_name"])
+            taken.append(d)
+    return taken
 
 
-def _append_raw(warehouse: Warehouse, cut_files: DataFrame, cut_rows: DataFrame, d: dict):
-    """Write one delivery's raw rows (replacing its partition); return them read back, and their counts.
+def ingest_deliveries(warehouse: Warehouse, cut_files: DataFrame, cut_rows: DataFrame, max_load_seq: int | None = None) -> list[int]:
+    """Load every pending delivery in arrival order, one batch at a time.
 
-    ``d`` may carry ``raw_rows`` and ``with_client`` counted beforehand;
-    otherwise they are counted from the archived rows.
-    """
-    delivery_id = d["delivery_id"]
-    rows = cut_rows.where(F.col("delivery_id") == F.lit(delivery_id))
-    warehouse.write_raw(raw_rows(rows, _single_delivery(cut_files, d)))
-    raw = warehouse.raw().where(F.col("delivery_id") == F.lit(delivery_id))
-    if "raw_rows" in d and "with_client" in d:
-        return raw, {"raw_rows": d["raw_rows"], "with_client": d["with_client"]}
-    stats = raw.agg(
-        F.count(F.lit(1)).alias("raw_rows"),
-        F.count_if(has_client("id_cliente")).alias("with_client"),
-    ).first()
-    return raw, stats.asDict()
-
-
-def archive_delivery(warehouse: Warehouse, cut_files: DataFrame, cut_rows: DataFrame, d: dict) -> None:
-    """Append one taken delivery to the raw archive, then record it in the ledger."""
-    _, stats = _append_raw(warehouse, cut_files, cut_rows, d)
-    warehouse.write_ledger(_ledger_row(warehouse.spark, d, stats["raw_rows"], None))
-
-
-def apply_delivery(warehouse: Warehouse, cut_files: DataFrame, cut_rows: DataFrame, d: dict, state_seq: int,
-                   after_step: Callable[[dict], None] | None = None) -> int:
-    """Load one taken delivery and return the sequence whose open set is now current.
-
-    Raw rows first, then the history step (only for a delivery that stages
-    rows), then the ledger row, so a stop at any point leaves no ledger row
-    for a partly applied delivery. ``after_step`` runs between the last two, for
-    results that must not be lost either.
+    An exception stops the run at that batch; the next run resumes there.
+    ``max_load_seq`` stops after that many taken deliveries. Returns the
+    delivery ids loaded by this run.
     """
-    raw, stats = _append_raw(warehouse, cut_files, cut_rows, d)
-    if stats["with_client"] > 0:
-        cut = staging.tracked_rows(raw)
-        opened = scd2.apply_cut(warehouse.open_versions(state_seq), cut, _load_time(d))
-        warehouse.write_history(opened.withColumn("load_seq", F.lit(d["load_seq"])))
-        state_seq = d["load_seq"]
-        if after_step:
-            after_step(d)
-    warehouse.write_ledger(_ledger_row(warehouse.spark, d, stats["raw_rows"], state_seq))
-    return state_seq
+    loads = warehouse.loads()
+    done = []
+    for d in untaken(loads, arrivals(cut_files)):
+        if max_load_seq is not None and loads and loads[-1].load_seq >= max_load_seq:
+            break
+        rows = with_listed_columns(cut_rows.where(F.col("delivery_id") == F.lit(d["delivery_id"])), d["columns"])
+        loads = apply_load(warehouse, loads, rows, d["file_name"], d["delivery_id"], d["delivered_us"])
+        done.append(d["delivery_id"])
+    return done
 
 
-def step_event_counts(warehouse: Warehouse, d: dict) -> DataFrame:
-    """Events of one applied delivery, labelled per transaction, from what its step wrote.
+def step_event_counts(warehouse: Warehouse, loads: list[Load]) -> DataFrame:
+    """Events of the last load, labelled per transaction, from what its step wrote.
 
-    A version opened by the step is ``corrected`` when the step also closed
-    one of the same id, or when the id had a version closed by an earlier
-    batch (a return); otherwise it is ``new``. A version closed without a
-    successor is a deletion. Only the step's own partitions and the earlier
-    closed versions of the ids it opened are read.
+    A version opened by the step is ``corrected`` when the id had one before, closed by
+    this step or an earlier one; otherwise it is ``new``. A version closed without a
+    successor is a deletion.
     """
-    stored = warehouse._read(warehouse.history_path, STORED_HISTORY_SCHEMA)
-    seq = d["load_seq"]
-    at = _load_time(d)
-    step = stored.where(F.col("load_seq") == F.lit(seq))
-    opened = step.where((F.col("state") == "open") & (F.col("valid_from") == at)).select("transaction_id")
-    closed = step.where(F.col("state") == "closed").select("transaction_id").distinct()
-    earlier = (
-        stored.where((F.col("state") == "closed") & (F.col("load_seq") < F.lit(seq)))
-        .select("transaction_id")
-        .distinct()
-    )
-    seen = closed.unionByName(earlier).distinct().withColumn("_seen", F.lit(True))
+    step = loads[-1]
+    opened = warehouse.step_part([step], "opened").select("transaction_id")
+    closed = warehouse.step_part([step], "closed").select("transaction_id")
+    seen = warehouse.step_part(applied(loads), "closed").select("transaction_id").distinct().withColumn("_seen", F.lit(True))
     labelled_open = opened.join(seen, "transaction_id", "left").select(
         F.when(F.col("_seen"), F.lit("corrected")).otherwise(F.lit("new")).alias("event_type")
     )
@@ -270,52 +134,83 @@ def step_event_counts(warehouse: Warehouse, d: dict) -> DataFrame:
         .groupBy("event_type")
         .agg(F.count(F.lit(1)).alias("event_count"))
         .select(
-            F.lit(d["delivery_id"]).cast("bigint").alias("delivery_id"),
-            F.lit(d["file_name"]).alias("source_file"),
+            F.lit(step.delivery_id).cast("bigint").alias("delivery_id"),
+            F.lit(step.filename).alias("source_file"),
             "event_type",
             "event_count",
         )
     )
 
 
-def replay_into(warehouse: Warehouse, cut_files: DataFrame, cut_rows: DataFrame, max_load_seq: int | None = None) -> None:
-    """Backfill: write raw, history and ledger for all pending deliveries in one pass.
+def write_versions(warehouse: Warehouse, versions: DataFrame, loads: list[Load], run: str) -> list[Load]:
+    """Store a whole history as if its loads had written it step by step; return them with their steps.
 
-    The history is computed set-wise (``scd2.replay``) and stored in the same
-    layout an incremental load leaves: closed versions under the batch that
-    closed them, the final open set under the last applied batch.
+    Each version is stored with the load that opened it, and again with the one that
+    closed it. Rows are dealt out by step, with large steps split over several tasks.
     """
-    if warehouse.ledger_rows():
-        raise ValueError("a backfill writes into an empty warehouse")
+    columns = [F.col(c) for c in versions.columns if c not in ("valid_to", "closed_seq")]
+    no_end = [F.lit(None).cast("timestamp").alias("valid_to"), F.lit(None).cast("int").alias("closed_seq")]
+    opened = F.struct(*columns, *no_end, F.col("opened_seq").alias("_seq"), F.lit("opened").alias("part"))
+    closed = F.when(
+        F.col("closed_seq").isNotNull(),
+        F.struct(*columns, "valid_to", "closed_seq", F.col("closed_seq").alias("_seq"), F.lit("closed").alias("part")),
+    )
+    rows = versions.select(F.inline(F.filter(F.array(opened, closed), lambda v: v.isNotNull())))
+    steps = rows.withColumn("step_id", F.concat(F.col("_seq").cast("string"), F.lit(f"-{run}")))
+    warehouse.write_history(steps.hint("rebalance", F.col("step_id"), F.col("part")))
+    named = [replace(x, step_id=f"{x.load_seq}-{run}", full=False) for x in loads]
+    counts = {
+        r["load_seq"]: r for r in warehouse.step_part(named, "opened", "closed")
+        .groupBy(F.coalesce("closed_seq", "opened_seq").alias("load_seq"))
+        .agg(F.count_if(F.col("closed_seq").isNull()).alias("opened"), F.count("closed_seq").alias("closed")).collect()
+    }
+    none = {"opened": 0, "closed": 0}
+    return [replace(x, **{k: (counts.get(x.load_seq) or none)[k] for k in none}) for x in named]
+
+
+def archive_all(warehouse: Warehouse, model: CutModel, run: str) -> list[Load]:
+    """Append all taken deliveries of the model to the raw archive; return their ledger rows, not yet written."""
+    token = F.concat(F.col("delivery_id").cast("string"), F.lit(f"-{run}"))
+    warehouse.write_raw(model.raw.withColumn("raw_id", token).hint("rebalance", F.col("raw_id")))
+    taken = model.taken.select("file_name", "delivery_id", F.unix_micros("loaded_at").alias("us"), "load_seq").collect()
+    loads = [
+        Load(r["file_name"], r["delivery_id"], r["us"], r["load_seq"], 0, f"{r['delivery_id']}-{run}") for r in taken
+    ]
+    rows = {r["delivery_id"]: r["count"] for r in warehouse.raw_of(loads).groupBy("delivery_id").count().collect()}
+    return sorted((replace(x, row_count=rows.get(x.delivery_id, 0)) for x in loads), key=lambda x: x.load_seq)
+
+
+def first_taken(cut_files: DataFrame, cut_rows: DataFrame, max_load_seq: int | None = None) -> CutModel:
+    """The model of the deliveries that a loader takes, or of the first of them."""
     deliveries = plan_deliveries(cut_files, cut_rows)
     if max_load_seq is not None:
-        taken = deliveries.taken.where(F.col("load_seq") <= max_load_seq)
-        deliveries = Deliveries(deliveries.listing, taken)
-    model = CutModel(cut_files, cut_rows, deliveries=deliveries)
-    warehouse.write_raw(model.raw)
-
-    taken = model.taken
-    applied_seq = model.batches.select("delivery_id", "load_seq")
-    last_applied = applied_seq.agg(F.max("load_seq").alias("m")).first()["m"]
-    closers = taken.select(F.col("loaded_at").alias("_closed_at"), F.col("load_seq").alias("_closer_seq"))
-    history = model.history.join(closers, F.col("valid_to") == F.col("_closed_at"), "left")
-    stored = history.select(
-        *HISTORY_COLUMNS,
-        F.coalesce(F.col("_closer_seq"), F.lit(last_applied)).cast("int").alias("load_seq"),
-        F.when(F.col("valid_to").isNull(), F.lit("open")).otherwise(F.lit("closed")).alias("state"),
-    )
-    warehouse.write_history(stored)
-
-    counts = cut_rows.groupBy("delivery_id").agg(F.count(F.lit(1)).alias("raw_rows"))
-    upto = taken.join(applied_seq.select("delivery_id", F.col("load_seq").alias("_applied")), "delivery_id", "left")
-    so_far = Window.orderBy("load_seq").rowsBetween(Window.unboundedPreceding, 0)
-    ledger = upto.join(counts, "delivery_id", "left").select(
-        F.col("file_name").alias("filename"),
-        F.md5(F.concat_ws("|", "file_name", F.col("delivery_id").cast("string"))).alias("batch_id"),
-        F.col("loaded_at").alias("processed_at"),
-        F.coalesce(F.col("raw_rows"), F.lit(0)).cast("bigint").alias("row_count"),
-        F.col("load_seq").cast("int").alias("load_seq"),
-        F.max("_applied").over(so_far).cast("int").alias("state_seq"),
-        "delivery_id",
-    )
-    warehouse.write_ledger(ledger)
+        deliveries = Deliveries(deliveries.listing, deliveries.taken.where(F.col("load_seq") <= max_load_seq))
+    return CutModel(cut_files, cut_rows, deliveries=deliveries)
+
+
+def replay_into(warehouse: Warehouse, cut_files: DataFrame, cut_rows: DataFrame, max_load_seq: int | None = None) -> None:
+    """Backfill: write raw, history and ledger for all deliveries in one pass.
+
+    The history is computed set-wise (``scd2.replay``) and stored in the layout that an
+    incremental load leaves.
+    """
+    if warehouse.loads():
+        raise ValueError("a backfill writes into an empty warehouse")
+    model = first_taken(cut_files, cut_rows, max_load_seq)
+    run = new_load_id(0)
+    loads = archive_all(warehouse, model, run)
+    steps = {r["load_seq"] for r in model.batches.select("load_seq").collect()}
+    written = {x.load_seq: x for x in write_versions(warehouse, model.versions, [x for x in loads if x.load_seq in steps], run)}
+    warehouse.write_ledger(with_live_counts([written.get(x.load_seq, x) for x in loads]))
+
+
+def load_raw_only(warehouse: Warehouse, cut_files: DataFrame, cut_rows: DataFrame) -> None:
+    """Archive every delivery that the ledger lacks, without building history; a rerun appends nothing."""
+    known = warehouse.loads()
+    pending = untaken(known, arrivals(cut_files))
+    if not pending:
+        return
+    listed = cut_files.where(F.col("delivery_id").isin([d["delivery_id"] for d in pending]))
+    fresh = archive_all(warehouse, CutModel(listed, cut_rows, deliveries=plan_deliveries(listed)), new_load_id(0))
+    last = max((x.load_seq for x in known), default=0)
+    warehouse.write_ledger([*known, *[replace(x, load_seq=x.load_seq + last) for x in fresh]])

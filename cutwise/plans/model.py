@@ -47,8 +47,8 @@ def live_rows(versions: DataFrame) -> DataFrame:
 class CutModel:
     """All derived tables of one set of deliveries (``cut_files``) and their rows (``cut_rows``).
 
-    ``history`` may be supplied (for instance read back from the stored
-    versions an incremental load wrote); otherwise it is replayed from the rows.
+    ``versions`` may be supplied (for instance read back from the stored
+    history an incremental load wrote); otherwise they are replayed from the rows.
     ``deliveries`` may restrict the taken deliveries (for instance to the first few).
     """
 
@@ -56,12 +56,13 @@ class CutModel:
         self,
         cut_files: DataFrame,
         cut_rows: DataFrame,
-        history: DataFrame | None = None,
+        versions: DataFrame | None = None,
         deliveries: dl.Deliveries | None = None,
     ):
         self.cut_files = cut_files
         self.cut_rows = cut_rows
-        self._history = history
+        if versions is not None:
+            self.__dict__["versions"] = versions
         if deliveries is not None:
             self.__dict__["deliveries"] = deliveries
 
@@ -106,11 +107,15 @@ class CutModel:
         return scd2.number_staged(self.tracked)
 
     @cached_property
-    def history(self) -> DataFrame:
-        if self._history is not None:
-            return self._history.select(*HISTORY_COLUMNS)
+    def versions(self) -> DataFrame:
+        """Every version, with the loads that opened and closed it."""
         return scd2.replay(self.numbered, self.batches)
 
+    @cached_property
+    def history(self) -> DataFrame:
+        """Every version with its validity."""
+        return self.versions.select(*HISTORY_COLUMNS)
+
     @cached_property
     def changes(self) -> DataFrame:
         return scd2.transitions(self.numbered, self.batches)
@@ -121,12 +126,12 @@ class CutModel:
 
     @cached_property
     def deletions(self) -> DataFrame:
-        return scd2.tombstones(self.history, self.taken)
+        return scd2.tombstones(self.versions, self.taken)
 
     @cached_property
     def labelled(self) -> DataFrame:
-        return scd2.label_by_transaction(self.history, self.deletions)
+        return scd2.label_by_transaction(self.versions, self.deletions)
 
     @cached_property
     def labelled_by_client(self) -> DataFrame:
-        return scd2.label_by_client(self.history)
+        return scd2.label_by_client(self.versions)

@@ -32,8 +32,16 @@ def conformed_columns(columns: Column | str = "columns") -> list[Column]:
     ]
 
 
-def conform_file(df: DataFrame) -> DataFrame:
-    """Conform a file read with its own schema to the eight business columns.
+def with_listed_columns(rows: DataFrame, columns: list[str]) -> DataFrame:
+    """``row_no`` and the eight business columns of one delivery; one that its file did not list is NULL."""
+    return rows.select("row_no", *[
+        (F.col(name).cast("string") if name in columns else F.lit(None).cast("string")).alias(name)
+        for name in BUSINESS_COLUMNS
+    ])
+
+
+def conform_file(df: DataFrame, *lineage: str) -> DataFrame:
+    """Conform a file read with its own schema to ``lineage`` and the eight business columns.
 
     Missing columns become NULL text and extra columns are dropped. Floating
     point values go through a wide decimal first, so that ``12345678.5`` is
@@ -53,7 +61,7 @@ def conform_file(df: DataFrame) -> DataFrame:
             out.append(F.when(as_decimal.isNotNull(), plain).otherwise(F.col(name).cast("string")).alias(name))
         else:
             out.append(F.col(name).cast("string").alias(name))
-    return df.select(*out)
+    return df.select(*lineage, *out)
 
 
 def _has(name: str) -> str:

@@ -28,9 +28,10 @@ RAW_SCHEMA = T.StructType(
         T.StructField("commercial_name", T.StringType()),
         T.StructField("source_file", T.StringType()),
         T.StructField("loaded_at", T.TimestampType()),
+        T.StructField("delivery_id", T.LongType()),
         # Partition columns of the raw archive; typed here so that values like 007 stay text.
         T.StructField("load_month", T.StringType()),
-        T.StructField("delivery_id", T.LongType()),
+        T.StructField("raw_id", T.StringType()),
     ]
 )
 
@@ -86,6 +87,20 @@ HISTORY_SCHEMA = T.StructType(
     ]
 )
 
+# Which load opened and which one closed a version; load times may coincide, these do not.
+SEQUENCE_COLUMNS = ("opened_seq", "closed_seq")
+
+STORED_HISTORY_SCHEMA = T.StructType(
+    [
+        *HISTORY_SCHEMA.fields,
+        T.StructField("opened_seq", T.IntegerType()),
+        T.StructField("closed_seq", T.IntegerType()),
+        # Partition columns of the stored history.
+        T.StructField("step_id", T.StringType()),
+        T.StructField("part", T.StringType()),
+    ]
+)
+
 LEDGER_SCHEMA = T.StructType(
     [
         T.StructField("filename", T.StringType()),
@@ -93,7 +108,13 @@ LEDGER_SCHEMA = T.StructType(
         T.StructField("processed_at", T.TimestampType()),
         T.StructField("row_count", T.LongType()),
         T.StructField("load_seq", T.IntegerType()),
-        T.StructField("state_seq", T.IntegerType()),
         T.StructField("delivery_id", T.LongType()),
+        T.StructField("status", T.StringType()),
+        T.StructField("raw_id", T.StringType()),
+        T.StructField("step_id", T.StringType()),
+        T.StructField("opened", T.LongType()),
+        T.StructField("closed", T.LongType()),
+        T.StructField("live", T.LongType()),
+        T.StructField("full", T.BooleanType()),
     ]
 )
