@@ -5,9 +5,12 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cutwise.llm import (
+    exact_dedup,
     line_dedup,
+    manifest,
     mixing,
     neighbours,
     passages,
@@ -17,6 +20,7 @@ from cutwise.llm import (
     simhash,
     toxicity,
     url_filter,
+    whitening,
 )
 
 
@@ -88,3 +92,21 @@ def document_toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
     """A toxicity score for every document, learnt from the labelled ones that are not held out."""
     documents = table(spark, sf_dir, "documents")
     return toxicity.score_toxicity(documents, toxicity.train(documents, table(spark, sf_dir, "labels")))
+
+
+def exact_duplicate_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document with the one that is kept of its equal texts."""
+    return exact_dedup.exact_duplicates(table(spark, sf_dir, "documents"))
+
+
+def whitened_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every embedding along the 16 leading principal components."""
+    return whitening.whiten(table(spark, sf_dir, "embeddings"), k=16)
+
+
+def manifest_proofs(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's proof, checked against a copy of the table in which a fifth of the texts lost their capitals."""
+    capitals = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+    altered = F.translate("text", capitals, capitals.lower())
+    shown = F.when(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, altered).otherwise(F.col("text"))
+    return manifest.manifest(table(spark, sf_dir, "documents"), manifest.leaf(text=shown))
