@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from cutwise.functions.cleaning import blank_to_null
 from cutwise.operators import quality
-from cutwise.plans import audits, changes, lookups, marts, publishing, recovery, schedule
+from cutwise.plans import audits, changes, lookups, marts, publishing, recovery, restatements, schedule
 from cutwise.plans.ingest import ingest_deliveries, load_raw_only, replay_into
 from cutwise.plans.model import CutModel
 from cutwise.plans.warehouse import Warehouse
@@ -307,6 +307,35 @@ def cut_load_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return changes.cut_load_summary(m.deliveries.taken, m.raw, m.staged, m.changes)
 
 
+def late_cut_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Transactions that a cut deleted, reverted or revived because it arrived after a later-dated one."""
+    m = _model(spark, tables_dir)
+    return restatements.late_cut_impact(m.changes, m.tracked, m.batches)
+
+
+def rekeyed_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Deletions paired with the new transaction that replaced them under another identity."""
+    m = _model(spark, tables_dir)
+    return restatements.rekeyed_transactions(m.versions, m.taken)
+
+
+def restated_statements(spark: SparkSession, tables_dir: str, issued: str = "2026-09-20 00:00:00") -> DataFrame:
+    """Clients and months whose inflow or outflow changed after their statements were sent."""
+    return restatements.restated_statements(_model(spark, tables_dir).history, _ts(issued))
+
+
+def client_history_diff(
+    spark: SparkSession,
+    tables_dir: str,
+    client: str = OMNIBUS_CLIENT,
+    after: str = "2026-09-20 00:00:00",
+    until: str = "2026-09-25 00:00:00",
+) -> DataFrame:
+    """Every version of one client's transactions that began or ended between two moments."""
+    m = _client_model(spark, tables_dir, client)
+    return restatements.history_diff(m.versions, m.taken, _ts(after), _ts(until))
+
+
 # --- published tables and summaries -------------------------------------------
 
 

@@ -164,6 +164,7 @@ def transitions(numbered: DataFrame, batches: DataFrame) -> DataFrame:
         "amount",
         "description",
         "commercial_name",
+        "row_hash",
     )
     dropping = batches.select(
         F.col("batch_no").alias("_drop_no"), F.col("delivery_id").alias("_drop_delivery")
@@ -183,6 +184,7 @@ def transitions(numbered: DataFrame, batches: DataFrame) -> DataFrame:
             F.lit(None).cast("decimal(18,2)").alias("amount"),
             F.lit(None).cast("string").alias("description"),
             F.lit(None).cast("string").alias("commercial_name"),
+            F.lit(None).cast("string").alias("row_hash"),
         )
     )
     return staged.unionByName(deleted)

@@ -12,17 +12,20 @@ from __future__ import annotations
 
 _BUSINESS = 'id_cliente, movement_date, product, amount, description, fund, "type", commercial_name'
 
-# Shared common table expressions: taken deliveries, raw, cleaned and staged rows,
-# applied batches, versions, changes, tombstones, labelled history and current rows.
-MODEL_CTES = f"""
-WITH
-taken AS (
+# The deliveries that the loader takes: the first of each file name, in arrival order.
+_TAKEN = """
   SELECT delivery_id, file_name, cut_date, delivered_at AS loaded_at, columns,
          row_number() OVER (ORDER BY delivered_at, file_name) AS load_seq
   FROM (SELECT *, row_number() OVER (PARTITION BY file_name ORDER BY delivered_at, delivery_id) AS rn
         FROM cut_files) f
   WHERE rn = 1
-),
+"""
+
+# Shared common table expressions: taken deliveries, raw, cleaned and staged rows,
+# applied batches, versions, changes, tombstones, labelled history and current rows.
+MODEL_CTES = f"""
+WITH
+taken AS ({_TAKEN}),
 raw AS (
   SELECT r.delivery_id, r.row_no,
     CASE WHEN list_contains(t.columns, 'id_cliente') THEN r.id_cliente END AS id_cliente,
@@ -665,3 +668,136 @@ SELECT delivery_id, source_file, live_before, deleted_count,
          AS suspected_partial
 FROM per_cut ORDER BY batch_no
 """
+
+
+def _model_over(taken: str) -> str:
+    """The model's expressions over other deliveries than the loader would take."""
+    return MODEL_CTES.replace(_TAKEN, taken)
+
+
+def repaired_history(withdrawn: int, replaced: int, resend: int) -> str:
+    """The history without one delivery, and with another one's resend in its place."""
+    return _model_over(f"""
+  SELECT coalesce(s.delivery_id, t.delivery_id) AS delivery_id, t.file_name, t.cut_date, t.loaded_at,
+         coalesce(s.columns, t.columns) AS columns, t.load_seq
+  FROM ({_TAKEN}) t
+  LEFT JOIN cut_files s ON t.delivery_id = {replaced} AND s.delivery_id = {resend}
+  WHERE t.delivery_id <> {withdrawn}
+""") + f"SELECT {_HISTORY_COLUMNS} FROM history"
+
+
+REPAIRED_HISTORY_SQL = repaired_history(4810233773, 4810233185, 4810234025)
+
+#: The history after the first nine taken deliveries.
+RESTORED_HISTORY_SQL = history_of_first_deliveries(9)
+
+# A run at noon of each day takes the new file names, each with its latest content.
+DAILY_RUNS_SQL = _model_over("""
+  SELECT delivery_id, file_name, cut_date, run_at + to_seconds(row_number() OVER (ORDER BY run_at, file_name)) AS loaded_at,
+         columns, row_number() OVER (ORDER BY run_at, file_name) AS load_seq
+  FROM (
+    SELECT f.*, r.run_at, row_number() OVER (PARTITION BY file_name ORDER BY delivered_at DESC, delivery_id DESC) AS rn
+    FROM (SELECT *, min(delivered_at) OVER (PARTITION BY file_name) AS first_at FROM cut_files) f
+    JOIN (SELECT unnest(generate_series(TIMESTAMPTZ '2026-09-15 12:00:00+00', TIMESTAMPTZ '2026-09-27 12:00:00+00', INTERVAL 1 DAY)) AS run_at) r
+      ON r.run_at > f.first_at AND r.run_at <= f.first_at + INTERVAL 1 DAY AND f.delivered_at < r.run_at
+  ) WHERE rn = 1
+""") + """,
+runs AS (
+  SELECT unnest(generate_series(TIMESTAMPTZ '2026-09-15 12:00:00+00', TIMESTAMPTZ '2026-09-27 12:00:00+00', INTERVAL 1 DAY)) AS run_at
+)
+SELECT run_at,
+  (SELECT count(*) FROM taken WHERE loaded_at > run_at AND loaded_at < run_at + INTERVAL 1 HOUR) AS files_loaded,
+  (SELECT count(*) FROM raw WHERE loaded_at > run_at AND loaded_at < run_at + INTERVAL 1 HOUR) AS raw_rows_added,
+  (SELECT count(*) FROM history WHERE valid_from > run_at AND valid_from < run_at + INTERVAL 1 HOUR) AS versions_opened,
+  (SELECT count(*) FROM history WHERE valid_to > run_at AND valid_to < run_at + INTERVAL 1 HOUR) AS versions_closed,
+  (SELECT count(*) FROM history WHERE valid_from < run_at + INTERVAL 1 HOUR AND (valid_to IS NULL OR valid_to > run_at + INTERVAL 1 HOUR))
+    AS live_transactions
+FROM runs
+"""
+
+# Each file name once, with its latest content, in the order of names.
+FOLDER_HISTORY_SQL = _model_over("""
+  SELECT delivery_id, file_name, cut_date, columns, row_number() OVER (ORDER BY file_name) AS load_seq,
+         TIMESTAMPTZ '2026-09-27 00:00:00+00' + to_seconds(row_number() OVER (ORDER BY file_name)) AS loaded_at
+  FROM (SELECT *, row_number() OVER (PARTITION BY file_name ORDER BY delivered_at DESC, delivery_id DESC) AS rn FROM cut_files)
+  WHERE rn = 1
+""") + """
+SELECT h.transaction_id, h.id_cliente, h.movement_date, h.product, h.amount, h.description, h.fund, h."type", h.commercial_name,
+       h.row_hash, h.source_file, t.file_name AS closed_by
+FROM history h LEFT JOIN taken t ON t.loaded_at = h.valid_to
+"""
+
+CLIENT_INDEX_SQL = MODEL_CTES + """
+SELECT id_cliente, count(*) AS transaction_count, min(position) AS first_position, max(position) AS last_position
+FROM (SELECT id_cliente, row_number() OVER (ORDER BY id_cliente, transaction_id) AS position FROM current_rows)
+GROUP BY id_cliente
+"""
+
+LATE_CUT_IMPACT_SQL = MODEL_CTES + """,
+late AS (
+  SELECT l.batch_no, l.delivery_id,
+    (SELECT n.batch_no FROM batches n WHERE n.batch_no < l.batch_no ORDER BY n.cut_date DESC, n.batch_no DESC LIMIT 1) AS newest_no
+  FROM batches l WHERE l.cut_date < (SELECT max(n.cut_date) FROM batches n WHERE n.batch_no < l.batch_no)
+),
+compared AS (
+  SELECT c.delivery_id, c.transaction_id, c.id_cliente, n.delivery_id AS newest_delivery_id,
+    CASE WHEN c.change = 'deleted' AND held.row_hash IS NOT NULL THEN 'deleted'
+         WHEN c.change = 'corrected' AND held.row_hash <> own.row_hash THEN 'reverted'
+         WHEN c.change = 'new' AND held.row_hash IS NULL THEN 'revived' END AS impact
+  FROM changes c JOIN late l USING (batch_no) JOIN batches n ON n.batch_no = l.newest_no
+  LEFT JOIN numbered held ON held.batch_no = l.newest_no AND held.transaction_id = c.transaction_id
+  LEFT JOIN numbered own ON own.batch_no = l.batch_no AND own.transaction_id = c.transaction_id
+)
+SELECT delivery_id, transaction_id, impact, id_cliente, newest_delivery_id FROM compared WHERE impact IS NOT NULL
+"""
+
+REKEYED_TRANSACTIONS_SQL = MODEL_CTES + """,
+gone AS (
+  SELECT t.delivery_id, h.* EXCLUDE (delivery_id) FROM tombstones t
+  JOIN history h ON h.transaction_id = t.transaction_id AND h.valid_to = t.valid_from
+),
+came AS (
+  SELECT h.* FROM history h JOIN changes c
+    ON c.delivery_id = h.delivery_id AND c.transaction_id = h.transaction_id AND c.change = 'new'
+)
+SELECT o.delivery_id, o.transaction_id AS old_transaction_id, n.transaction_id AS new_transaction_id, o.id_cliente, n.amount,
+  [c FOR c IN [CASE WHEN o.movement_date IS DISTINCT FROM n.movement_date THEN 'movement_date' END,
+               CASE WHEN o.product IS DISTINCT FROM n.product THEN 'product' END,
+               CASE WHEN o.fund IS DISTINCT FROM n.fund THEN 'fund' END,
+               CASE WHEN o."type" IS DISTINCT FROM n."type" THEN 'type' END] IF c IS NOT NULL] AS changed_columns
+FROM gone o JOIN came n USING (delivery_id, id_cliente, row_hash)
+WHERE 1 = (SELECT count(*) FROM gone r WHERE r.delivery_id = o.delivery_id AND r.id_cliente = o.id_cliente AND r.row_hash = o.row_hash)
+  AND 1 = (SELECT count(*) FROM came r WHERE r.delivery_id = o.delivery_id AND r.id_cliente = o.id_cliente AND r.row_hash = o.row_hash)
+"""
+
+RESTATED_STATEMENTS_SQL = MODEL_CTES + """,
+states AS (
+  SELECT 'issued' AS state, * FROM history
+  WHERE valid_from <= TIMESTAMPTZ '2026-09-20 00:00:00+00' AND (valid_to IS NULL OR valid_to > TIMESTAMPTZ '2026-09-20 00:00:00+00')
+  UNION ALL SELECT 'current', * FROM history WHERE valid_to IS NULL
+),
+sums AS (
+  SELECT id_cliente, CAST(date_trunc('month', movement_date) AS DATE) AS month,
+    CAST(coalesce(sum(amount) FILTER (state = 'issued' AND "type" = 'entrada'), 0) AS DECIMAL(28,2)) AS issued_inflow,
+    CAST(coalesce(sum(amount) FILTER (state = 'issued' AND "type" = 'salida'), 0) AS DECIMAL(28,2)) AS issued_outflow,
+    CAST(coalesce(sum(amount) FILTER (state = 'current' AND "type" = 'entrada'), 0) AS DECIMAL(28,2)) AS current_inflow,
+    CAST(coalesce(sum(amount) FILTER (state = 'current' AND "type" = 'salida'), 0) AS DECIMAL(28,2)) AS current_outflow
+  FROM states WHERE movement_date < DATE '2026-09-01' GROUP BY ALL
+)
+SELECT * FROM sums WHERE issued_inflow <> current_inflow OR issued_outflow <> current_outflow
+"""
+
+CLIENT_HISTORY_DIFF_SQL = MODEL_CTES + """,
+events AS (
+  SELECT h.transaction_id, h.delivery_id, 'opened' AS change, h.valid_from AS changed_at, h.* EXCLUDE (transaction_id, delivery_id)
+  FROM history h
+  UNION ALL
+  SELECT h.transaction_id, t.delivery_id,
+         CASE WHEN EXISTS (SELECT 1 FROM history n WHERE n.transaction_id = h.transaction_id AND n.valid_from = h.valid_to)
+              THEN 'closed' ELSE 'deleted' END, h.valid_to, h.* EXCLUDE (transaction_id, delivery_id)
+  FROM history h JOIN taken t ON t.loaded_at = h.valid_to
+)
+SELECT transaction_id, delivery_id, change, changed_at, movement_date, product, amount, description, fund, "type", commercial_name
+FROM events
+WHERE id_cliente = 'CLI000417' AND changed_at > TIMESTAMPTZ '2026-09-20 00:00:00+00' AND changed_at <= TIMESTAMPTZ '2026-09-25 00:00:00+00'
+"""
