@@ -114,20 +114,23 @@ def drop_repeated_lines(documents: DataFrame, **parameters: float) -> DataFrame:
     """The documents without their repeated lines, with all their columns.
 
     A document may end up empty. ``n_chars``, where present, is brought up to date.
+    Null and empty texts stay as they are, and so do rows with a null doc_id. Rows that
+    repeat a doc_id lose the same lines. Documents of any length are treated alike.
     """
     removed = repeated_lines(documents, **parameters).where("doc_id is not null")
-    removed = removed.groupBy("doc_id").agg(F.collect_set("line_no").alias("line_nos")).select(
-        F.col("doc_id").alias("removed_from"), "line_nos")
-    texts = documents.join(removed, documents["doc_id"] == F.col("removed_from"), "left")
-    text = documents["text"]
+    removed = removed.groupBy("doc_id").agg(F.collect_set("line_no").alias("line_nos"))
+    # Packed into one column, the documents' own names cannot clash with those of the lines.
+    packed = documents.select(F.struct(*documents.columns).alias("document"))
+    texts = packed.join(removed, F.col("document")["doc_id"] == F.col("doc_id"), "left")
+    own = {c: F.col("document")[c] for c in documents.columns}
+    text, gone = own["text"], F.col("line_nos")
     # The places that stay are found by hashing, so a long document costs no more than its length.
     rest = F.transform(
         F.array(F.struct(lines_of(text).alias("lines"), F.array_sort(F.array_except(
-            F.sequence(F.lit(0), F.size(lines_of(text)) - 1), F.col("line_nos"))).alias("places"))),
+            F.sequence(F.lit(0), F.size(lines_of(text)) - 1), gone)).alias("places"))),
         lambda x: F.array_join(F.transform(x["places"], lambda i: F.get(x["lines"], i)), "\n"))[0]
-    new = F.when(F.col("line_nos").isNull() | text.isNull(), text).otherwise(rest)
-    columns = [documents[c] for c in documents.columns]
-    out = texts.select(*(new.alias("text") if c == "text" else columns[i] for i, c in enumerate(documents.columns)))
+    new = F.when(gone.isNull() | text.isNull(), text).otherwise(rest)
+    out = texts.select(*((new if c == "text" else value).alias(c) for c, value in own.items()))
     if "n_chars" in documents.columns:
         out = out.withColumn("n_chars", F.length("text").cast(documents.schema["n_chars"].dataType))
     return out

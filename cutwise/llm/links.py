@@ -52,18 +52,21 @@ def link_buckets(members: DataFrame, near: Callable[[Column, Column], Column] |
     """Components of the ids that share a bucket and are alike.
 
     ``members`` has one row (key, id) for each bucket of an id. Pairs are tested by
-    ``near`` on the two ids, inside the join, and by ``verify``, which filters pairs
-    (a, b). Every member is first tested against its bucket's smallest id. Only ids
+    ``near`` on the two ids, and by ``verify``, which filters pairs (a, b). A bucket of two
+    is one pair, found while counting; most buckets that ids share by chance end there.
+    In larger ones, every member is first tested against the smallest id. Only ids
     that this leaves outside that id's component are then tested against the members of
     other components. So no link between components is missed, and a large bucket of
     like members does not cost all its pairs.
     """
     test = near or (lambda a, b: F.lit(True))
     check = verify or (lambda pairs: pairs)
-    firsts = members.groupBy("key").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first <> last")
-    held = stored(members.join(firsts.select("key", "first"), "key"))
-    stars = held.where(F.col("id") != F.col("first")).select(F.col("id").alias("a"), F.col("first").alias("b"))
-    links = check(stars.where(test(F.col("a"), F.col("b"))).distinct()).checkpoint()
+    ends = members.groupBy("key").agg(F.min("id").alias("first"), F.max("id").alias("last"), F.count("*").alias("n"))
+    shared = stored(ends.where((F.col("first") != F.col("last")) & ((F.col("n") > 2) | test(F.col("first"), F.col("last")))))
+    held = stored(members.join(shared.where("n > 2").select("key", "first"), "key").where("id <> first"))
+    stars = shared.where("n = 2").select(F.col("last").alias("a"), F.col("first").alias("b")).unionByName(
+        held.where(test(F.col("id"), F.col("first"))).select(F.col("id").alias("a"), F.col("first").alias("b")))
+    links = check(stars.distinct()).checkpoint()
     parts = connected_components(links)
     named = (
         held.join(parts.withColumnRenamed("component", "part"), "id", "left")

@@ -80,7 +80,9 @@ def near_duplicates(documents: DataFrame, shingle: int = 4, max_bits: int = 4) -
     checkpoint_dir(documents.sparkSession)
     marked = fingerprints(documents, shingle).checkpoint()
     texts = marked.groupBy("fingerprint").agg(F.min("doc_id").alias("first"))
-    members = texts.select(F.explode(segment_variants(F.col("fingerprint"), max_bits)).alias("key"), F.col("fingerprint").alias("id"))
+    # Each row becomes very many; spread them before, as they are too small to be dealt to many tasks by their size.
+    tasks = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    members = texts.repartition(tasks, "fingerprint").select(F.explode(segment_variants(F.col("fingerprint"), max_bits)).alias("key"), F.col("fingerprint").alias("id"))
     parts = link_buckets(members, near=lambda a, b: F.bit_count(a.bitwiseXOR(b)) <= max_bits)
     named = texts.join(parts, texts["fingerprint"] == parts["id"], "left").select(
         "fingerprint", "first", F.coalesce("component", "fingerprint").alias("component"))
