@@ -38,6 +38,15 @@ CASES = {
     "answer_lookup_requests": sql.LOOKUP_ANSWERS_SQL,
     "lookup_outcomes": sql.LOOKUP_OUTCOMES_SQL,
     "partial_extract_alerts": sql.PARTIAL_EXTRACT_ALERTS_SQL,
+    "daily_runs": sql.DAILY_RUNS_SQL,
+    "restore_as_of": sql.RESTORED_HISTORY_SQL,
+    "repair_history": sql.REPAIRED_HISTORY_SQL,
+    "publish_client_index": sql.CLIENT_INDEX_SQL,
+    "late_cut_impact": sql.LATE_CUT_IMPACT_SQL,
+    "rekeyed_transactions": sql.REKEYED_TRANSACTIONS_SQL,
+    "restated_statements": sql.RESTATED_STATEMENTS_SQL,
+    "client_history_diff": sql.CLIENT_HISTORY_DIFF_SQL,
+    "scan_delivery": sql.SCAN_DELIVERY_SQL,
 }
 
 ORDERED = {"insights_by_product": False, "net_flow": True, "page_transactions": True}
