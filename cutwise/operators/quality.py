@@ -8,6 +8,8 @@ reports.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -143,39 +145,26 @@ def snapshot_integrity(history: DataFrame) -> DataFrame:
     return problems.where(keep).select("transaction_id", "problem", F.col("rows").cast("bigint").alias("rows"))
 
 
-REPORT_ORDER = (
-    "staging_id_cliente_not_null",
-    "staging_amount_not_null",
-    "staging_row_hash_not_null",
-    "current_id_cliente_not_null",
-    "history_id_cliente_not_null",
-    "staging_type_accepted",
-    "history_event_type_accepted",
-    "staging_amount_not_zero_when_typed",
-)
-
-
 def quality_report(staged: DataFrame, current: DataFrame, history: DataFrame) -> DataFrame:
-    """All eight checks with a status each: ``pass``, or the check's severity."""
+    """All eight checks with a status each: ``pass``, or the check's severity. Each table is read once."""
     tables = {"staging": staged, "current": current, "history": history}
-    not_null = check_not_null(tables).select(
-        F.concat_ws("_", "table_name", "column_name", F.lit("not_null")).alias("check_name"),
-        "severity",
-        "failures",
-    )
-    accepted = check_accepted_values(tables).select(
-        F.concat_ws("_", "table_name", "column_name", F.lit("accepted")).alias("check_name"),
-        "severity",
-        "failures",
-    )
-    zero = check_zero_amount(staged).agg(F.count(F.lit(1)).alias("failures")).select(
-        F.lit("staging_amount_not_zero_when_typed").alias("check_name"),
-        F.lit(WARN).alias("severity"),
-        "failures",
-    )
-    report = not_null.unionByName(accepted).unionByName(zero)
+    parts = []
+    for table, rows in tables.items():
+        checks = [(f"{table}_{c}_not_null", s, F.count_if(F.col(c).isNull())) for t, c, s in NOT_NULL_CHECKS if t == table]
+        # Values outside the list are counted once each.
+        checks += [
+            (f"{table}_{c}_accepted", s, F.count_distinct(F.when(~F.col(c).isin(*accepted), F.col(c))))
+            for t, c, accepted, s in ACCEPTED_VALUE_CHECKS if t == table
+        ]
+        if table == "staging":
+            zero = F.col("type").isNotNull() & (F.col("amount") == 0)
+            checks.append(("staging_amount_not_zero_when_typed", WARN, F.count_if(zero)))
+        counts = rows.agg(*[count.alias(name) for name, _, count in checks])
+        parts.append(counts.select(F.inline(F.array(*[
+            F.struct(F.lit(name).alias("check_name"), F.lit(severity).alias("severity"), F.col(name).cast("bigint").alias("failures"))
+            for name, severity, _ in checks]))))
     status = F.when(F.col("failures") == 0, F.lit("pass")).otherwise(F.col("severity"))
-    return report.select("check_name", "severity", F.col("failures").cast("bigint"), status.alias("status"))
+    return reduce(DataFrame.unionByName, parts).withColumn("status", status)
 
 
 def raise_on_errors(report_rows: list) -> None:

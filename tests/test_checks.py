@@ -8,8 +8,9 @@ import time
 import pytest
 
 from cutwise.operators import quality
-from cutwise.plans import marts
+from cutwise.plans import audits, marts
 from cutwise.sources.deliveries import plan_deliveries
+from cutwise.sources.tables import read_table
 
 
 def test_pivot_accepts_any_fund_name(spark):
@@ -51,3 +52,29 @@ def test_a_long_listing_is_planned_quickly(spark):
     found = plan_deliveries(files)
     assert found.taken.count() == 2_900 and found.listing.count() == 3_000
     assert time.time() - began < 60
+
+
+def test_each_check_finds_its_violations(spark):
+    """Made-up rows that break every rule once or more."""
+    staged = spark.createDataFrame(
+        [(1, 1, "x", "C1", 0.0, "entrada", "h"), (1, 2, "x", "C1", None, "refund", "h"), (1, 3, "y", None, 0.0, None, None), (2, 1, "x", "C1", 1.0, "refund", "h")],
+        "delivery_id long, row_no long, transaction_id string, id_cliente string, amount double, type string, row_hash string")
+    current = staged.where("delivery_id = 1")
+    history = spark.createDataFrame([("C1", "new"), ("C1", "lost"), (None, "gone")], "id_cliente string, event_type string")
+    assert [tuple(r) for r in audits.key_collisions(staged).collect()] == [(1, "x", 2, 2)]
+    assert [tuple(r) for r in quality.check_unique(current).collect()] == [("x", 2)]
+    assert [r["row_no"] for r in quality.check_zero_amount(staged).collect()] == [1]
+    accepted = quality.check_accepted_values({"staging": staged, "history": history})
+    assert {tuple(r) for r in accepted.collect()} == {("staging", "type", "warn", 1, 2), ("history", "event_type", "error", 2, 2)}
+    report = quality.quality_report(staged, current, history)
+    assert {r["check_name"]: (r["failures"], r["status"]) for r in report.collect()} == {
+        "staging_id_cliente_not_null": (1, "error"), "staging_amount_not_null": (1, "warn"), "staging_row_hash_not_null": (1, "error"),
+        "staging_type_accepted": (1, "warn"), "staging_amount_not_zero_when_typed": (1, "warn"),
+        "current_id_cliente_not_null": (1, "error"), "history_id_cliente_not_null": (1, "error"), "history_event_type_accepted": (2, "error")}
+
+
+def test_the_report_reads_each_table_once(spark, tiny):
+    tables = [read_table(spark, tiny, "cut_rows").selectExpr(
+        "delivery_id", "id_cliente", "1 as amount", "type", "id_cliente as row_hash", "type as event_type")] * 3
+    plan = quality.quality_report(*tables)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Relation [") == 3
