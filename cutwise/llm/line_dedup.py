@@ -78,7 +78,13 @@ def similar_lines(documents: DataFrame, similarity: float, shingle: int, run: in
         shared, total = F.size(F.array_intersect("set.a", "set.b")), F.size("set.a") + F.size("set.b")
         return sets.where(shared * (1 + similarity) >= similarity * total - 1e-9).select("a", "b")
 
-    return link_buckets(members, verify=verify)
+    def finer(rows: DataFrame) -> DataFrame:
+        """Bands of the largest hashes, which say nothing of the smallest ones that made the bucket."""
+        lines = texts.join(rows.select("id").distinct(), "id", "left_semi")
+        largest = F.slice(F.sort_array(F.array_distinct(shingle_hashes(F.col("line"), shingle)), asc=False), 1, n_bands + run - 1)
+        return rows.join(lines.select("id", F.explode(bands(largest, max(1, run - 1))).alias("finer")), "id")
+
+    return link_buckets(members, verify=verify, finer=finer)
 
 
 def repeated_lines(documents: DataFrame, similarity: float = 0.8, shingle: int = 8,

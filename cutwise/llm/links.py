@@ -48,7 +48,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def link_buckets(members: DataFrame, near: Callable[[Column, Column], Column] | None = None,
-                 verify: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+                 verify: Callable[[DataFrame], DataFrame] | None = None,
+                 finer: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
     """Components of the ids that share a bucket and are alike.
 
     ``members`` has one row (key, id) for each bucket of an id. Pairs are tested by
@@ -58,6 +59,10 @@ def link_buckets(members: DataFrame, near: Callable[[Column, Column], Column] |
     that this leaves outside that id's component are then tested against the members of
     other components. So no link between components is missed, and a large bucket of
     like members does not cost all its pairs.
+
+    Many unlike ids in a bucket would still cost all their pairs. ``finer`` splits them: it
+    gets rows with the columns key and id and repeats each for every finer key of its id, in
+    a new column ``finer``. Alike ids of a bucket must have one of these keys in common.
     """
     test = near or (lambda a, b: F.lit(True))
     check = verify or (lambda pairs: pairs)
@@ -73,10 +78,15 @@ def link_buckets(members: DataFrame, near: Callable[[Column, Column], Column] |
         .join(parts.select(F.col("id").alias("first"), F.col("component").alias("first_part")), "first", "left")
         .select("key", "id", F.coalesce("part", "id").alias("part"), F.coalesce("first_part", "first").alias("first_part"))
     )
-    apart = named.where("part <> first_part").select("key", F.col("id").alias("a"), F.col("part").alias("part_a"))
-    rest = named.select("key", F.col("id").alias("b"), F.col("part").alias("part_b"), (F.col("part") == F.col("first_part")).alias("settled"))
+    named = stored(named)
+    split = finer or (lambda rows: rows.withColumn("finer", F.lit(0)))
+    strangers = named.where("part <> first_part")
+    mixed = named.join(strangers.select("key").distinct(), "key", "left_semi")
+    apart = split(strangers).select("key", "finer", F.col("id").alias("a"), F.col("part").alias("part_a"))
+    rest = split(mixed).select(
+        "key", "finer", F.col("id").alias("b"), F.col("part").alias("part_b"), (F.col("part") == F.col("first_part")).alias("settled"))
     pairs = apart.join(
-        rest, (apart["key"] == rest["key"]) & (F.col("part_a") != F.col("part_b"))
+        rest, (apart["key"] == rest["key"]) & (apart["finer"] == rest["finer"]) & (F.col("part_a") != F.col("part_b"))
         & (F.col("settled") | (F.col("a") < F.col("b"))) & test(F.col("a"), F.col("b")))
     more = check(pairs.select("a", "b").distinct()).checkpoint()
     return connected_components(links.unionByName(more)) if more.take(1) else parts

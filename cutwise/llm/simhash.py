@@ -55,20 +55,50 @@ def fingerprints(documents: DataFrame, shingle: int) -> DataFrame:
     return documents.select("doc_id", "text").mapInPandas(make, "doc_id long, fingerprint long")
 
 
+def segments(max_bits: int) -> list[tuple[int, int]]:
+    """First bit and end of the fewest segments of which one differs by at most one bit."""
+    n = max_bits // 2 + 1
+    edges = [BITS * i // n for i in range(n + 1)]
+    return list(zip(edges, edges[1:]))
+
+
+def bit_mask(bits: int) -> Column:
+    """The unsigned number as a long with the same bits."""
+    return F.lit(bits - (1 << BITS) if bits >> (BITS - 1) else bits).cast("long")
+
+
 def segment_variants(fingerprint: Column, max_bits: int) -> Column:
     """One key for each bit left out: the bit's place and the rest of its segment."""
-    n_segments = max_bits // 2 + 1  # the fewest with one that differs by at most one bit
-    edges = [BITS * i // n_segments for i in range(n_segments + 1)]
     keys = []
-    for low, high in zip(edges, edges[1:]):
+    for low, high in segments(max_bits):
         mask = (1 << (high - low)) - 1
-        segment = F.shiftrightunsigned(fingerprint, low).bitwiseAND(F.lit(mask))
+        segment = F.shiftrightunsigned(fingerprint, low).bitwiseAND(bit_mask(mask))
         for bit in range(high - low):
-            rest = segment.bitwiseAND(F.lit(mask & ~(1 << bit)))
+            rest = segment.bitwiseAND(bit_mask(mask & ~(1 << bit)))
             keys.append(F.xxhash64(F.lit(low + bit), rest) if high - low > 56 else F.shiftleft(rest, 6) + F.lit(low + bit))
     return F.array(*keys)
 
 
+def outer_parts(key: Column, fingerprint: Column, max_bits: int) -> Column:
+    """Keys of the parts into which the bits outside the key's segment are cut.
+
+    There is one part more than bits that may differ, so linked fingerprints agree in one.
+    """
+    if max_bits < 2:  # a single segment leaves no bits outside
+        return F.array(bit_mask(0))
+    place, found = key.bitwiseAND(bit_mask(BITS - 1)), None
+    for low, high in segments(max_bits):
+        width = BITS - (high - low)
+        above = F.shiftleft(F.shiftrightunsigned(fingerprint, high), low) if high < BITS else bit_mask(0)
+        outside = above.bitwiseOR(fingerprint.bitwiseAND(bit_mask((1 << low) - 1)))
+        edges = [width * i // (max_bits + 1) for i in range(max_bits + 2)]
+        parts = F.array(*(
+            F.shiftleft(F.shiftrightunsigned(outside, a).bitwiseAND(bit_mask((1 << (b - a)) - 1)), 6) + F.lit(i)
+            for i, (a, b) in enumerate(zip(edges, edges[1:]))))
+        found = F.when(place < high, parts) if found is None else found.when(place < high, parts)
+    return found
+
+
 def near_duplicates(documents: DataFrame, shingle: int = 4, max_bits: int = 4) -> DataFrame:
     """One row per document: doc_id, fingerprint (16 hex digits), component_id.
 
@@ -83,7 +113,9 @@ def near_duplicates(documents: DataFrame, shingle: int = 4, max_bits: int = 4) -
     # Each row becomes very many; spread them before, as they are too small to be dealt to many tasks by their size.
     tasks = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     members = texts.repartition(tasks, "fingerprint").select(F.explode(segment_variants(F.col("fingerprint"), max_bits)).alias("key"), F.col("fingerprint").alias("id"))
-    parts = link_buckets(members, near=lambda a, b: F.bit_count(a.bitwiseXOR(b)) <= max_bits)
+    parts = link_buckets(
+        members, near=lambda a, b: F.bit_count(a.bitwiseXOR(b)) <= max_bits,
+        finer=lambda rows: rows.withColumn("finer", F.explode(outer_parts(F.col("key"), F.col("id"), max_bits))))
     named = texts.join(parts, texts["fingerprint"] == parts["id"], "left").select(
         "fingerprint", "first", F.coalesce("component", "fingerprint").alias("component"))
     firsts = named.groupBy("component").agg(F.min("first").alias("component_id"))
