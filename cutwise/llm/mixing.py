@@ -5,15 +5,15 @@ for every domain. Each document then gets a rate (how often to take it) such
 that the expected words per domain meet the targets. The rates solve a least
 squares problem under non-negativity by projected gradient: they start at one
 and move against the domains' excess, so they stay near one where they can.
-
-One step needs only the words per domain under the present rates, a small sum
-over all documents. A document's rate follows from its own probabilities and
-the steps' directions, so no rate is stored between steps.
+All gradients so far add up to one direction, and a document's rate is one less
+its probabilities times that direction, projected to zero or more. So no rate is
+stored between steps, and a step needs only small sums over all documents.
 """
 
 from __future__ import annotations
 
 from collections import Counter
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -93,32 +93,21 @@ def train(documents: DataFrame, labels: DataFrame, per_class: int = 1_500) -> Do
 
 @dataclass(frozen=True)
 class Rates:
-    """The directions of all steps; applying them to a document gives its rate."""
+    """The sum of all gradient steps; applying it to a document gives its rate."""
 
     model: DomainModel
-    steps: tuple[tuple[float, ...], ...]
+    direction: tuple[float, ...]
 
     def of(self, posteriors: np.ndarray) -> np.ndarray:
-        rate = np.ones(len(posteriors))
-        for step in self.steps:
-            rate = np.maximum(0, rate - posteriors @ np.array(step))
-        return rate
-
-
-def rate_column(posterior: Column, steps: tuple[tuple[float, ...], ...]) -> Column:
-    rate = F.lit(1.0)
-    for step in steps:
-        rate = F.greatest(F.lit(0.0), rate - sum(posterior[d] * F.lit(v) for d, v in enumerate(step)))
-    return rate
+        return np.maximum(0, 1 - posteriors @ np.array(self.direction))
 
 
-def fit_rates(documents: DataFrame, model: DomainModel, weights: dict[str, float],
-              headroom: float = 1.05, tolerance: float = 1e-3, most_steps: int = 25) -> Rates:
+def fit_rates(documents: DataFrame, model: DomainModel, weights: dict[str, float], headroom: float = 1.05) -> Rates:
     """Fit the documents' rates to the target ``weights`` of the domains.
 
     The mixture's size is set so that the largest domain is taken ``headroom`` times.
-    Each domain's excess is measured against its own size, so that small domains
-    converge as fast as large ones. A domain without documents is left out.
+    A domain without documents is left out. If no rates reach the targets, the result is
+    the closest mixture that does not need extreme rates.
     """
     checkpoint_dir(documents.sparkSession)
 
@@ -128,21 +117,53 @@ def fit_rates(documents: DataFrame, model: DomainModel, weights: dict[str, float
         return pd.DataFrame({"n": sizes, "p": list(found)})
 
     known = documents.select(member("text").alias("m")).select("m.n", "m.p").where("n > 0").checkpoint()
-    share = np.array([weights[d] for d in DOMAINS]) / sum(weights.values())
-    steps, target, size = [], None, None
-    for _ in range(most_steps):
-        weighted = F.col("n") * rate_column(F.col("p"), tuple(steps))
-        row = known.agg(*(F.sum(weighted * F.col("p")[d]) for d in range(len(DOMAINS)))).first()
-        now = np.array([x or 0.0 for x in row])
-        if target is None:
-            main = int(now.argmax())
-            size, target = np.maximum(now, 1e-9), share * headroom * now[main] / max(share[main], 1e-9)
-            target = np.where(now < 1e-6 * max(now.sum(), 1), now, target)
-        excess = now - target
-        if np.abs(excess).max() <= tolerance * max(target.sum(), 1e-9):
-            break
-        steps.append(tuple((excess / size).tolist()))
-    return Rates(model, tuple(steps))
+    domains = range(len(DOMAINS))
+
+    def measure(direction: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+        p = [F.col("p")[d] for d in domains]
+        rate = F.greatest(F.lit(0.0), 1 - sum(x * F.lit(float(v)) for x, v in zip(p, direction)))
+        taken, free = F.col("n") * rate, F.when(rate > 0, F.col("n")).otherwise(0)
+        row = known.agg(F.sum(taken * rate), *(F.sum(taken * x) for x in p), *(F.sum(free * x * y) for x in p for y in p)).first()
+        sums = np.array([x or 0.0 for x in row])
+        return sums[0], sums[1:len(DOMAINS) + 1], sums[len(DOMAINS) + 1:].reshape(len(DOMAINS), -1)
+
+    return Rates(model, descend(measure, np.array([weights[d] for d in DOMAINS], float), headroom))
+
+
+def descend(measure: Callable[[np.ndarray], tuple[float, np.ndarray, np.ndarray]], weights: np.ndarray,
+            headroom: float = 1.05, tolerance: float = 1e-4, pull: float = 1e-5) -> tuple[float, ...]:
+    """The direction whose rates bring the words per domain closest to the target weights.
+
+    ``measure`` gives, for a direction, the sum of words times squared rates, the words per
+    domain, and the domains' overlap in documents with a rate above zero. Steps are scaled by
+    that overlap and shortened until they gain, so they always end at the least squares solution.
+    ``pull`` weighs the rates' distance from one against the distance from the targets, which
+    keeps rates finite where no mixture of the documents meets the targets.
+    """
+    direction = np.zeros(len(weights))
+    squares, now, overlap = measure(direction)
+    total, main, share = now.sum(), int(now.argmax()), weights / weights.sum()
+    if not total:
+        return tuple(direction.tolist())
+    target = share * headroom * now[main] / max(share[main], 1e-9)
+    target = np.where(now < 1e-6 * total, now, target)
+    ridge = pull * target.sum()
+
+    def cost(squares: float, at: np.ndarray) -> float:
+        return squares / 2 + target @ at + ridge * (at @ at) / 2
+
+    while np.abs(slope := now - target - ridge * direction).max() > tolerance * target.sum():
+        step = np.linalg.solve(overlap + ridge * np.eye(len(weights)), slope)
+        length, before = 1.0, cost(squares, direction)
+        while True:
+            squares, now, overlap = measure(direction + length * step)
+            if cost(squares, direction + length * step) <= before - 1e-4 * length * (slope @ step):
+                break
+            length /= 2
+            if length < 1e-9:  # rounding errors are all that is left
+                return tuple(direction.tolist())
+        direction = direction + length * step
+    return tuple(direction.tolist())
 
 
 def copies(rate: Column, doc_id: Column) -> Column:
@@ -171,9 +192,17 @@ def mix(documents: DataFrame, rates: Rates) -> DataFrame:
 
 
 def take_mixture(documents: DataFrame, rates: Rates) -> DataFrame:
-    """The documents that the mixture takes, once each, with all their columns."""
+    """The mixture itself: every document as often as its ``copies`` say, with all its columns.
+
+    Null and empty texts are taken by the rate that their structure gives. Rows that repeat
+    a doc_id with equal text are taken equally often. Texts of any length are read whole.
+    """
     @F.pandas_udf("double")
     def rate(text: pd.Series) -> pd.Series:
         return pd.Series(rates.of(rates.model.posteriors(list(text))[1]))
 
-    return documents.where(copies(rate(documents["text"]), documents["doc_id"]) >= 1)
+    times = copies(rate(documents["text"]), documents["doc_id"])
+    # Packed into one column, the documents' own names cannot clash with the copy's number.
+    packed = documents.select(F.struct(*documents.columns).alias("document"), times.alias("times")).where("times >= 1")
+    taken = packed.select("document", F.explode(F.sequence(F.lit(1), "times")))
+    return taken.select(*(F.col("document")[c].alias(c) for c in documents.columns))
