@@ -49,7 +49,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 def link_buckets(members: DataFrame, near: Callable[[Column, Column], Column] | None = None,
                  verify: Callable[[DataFrame], DataFrame] | None = None,
-                 finer: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+                 finer: Callable[[DataFrame], DataFrame] | None = None,
+                 side: Callable[[Column, Column], Column] | None = None) -> DataFrame:
     """Components of the ids that share a bucket and are alike.
 
     ``members`` has one row (key, id) for each bucket of an id. Pairs are tested by
@@ -63,6 +64,8 @@ def link_buckets(members: DataFrame, near: Callable[[Column, Column], Column] |
     Many unlike ids in a bucket would still cost all their pairs. ``finer`` splits them: it
     gets rows with the columns key and id and repeats each for every finer key of its id, in
     a new column ``finer``. Alike ids of a bucket must have one of these keys in common.
+    ``side`` tells from key and id whom an id has to meet in a bucket: those of side 0 only
+    meet side 1 and the reverse, those of side 2 each other. Alike ids must meet in some bucket.
     """
     test = near or (lambda a, b: F.lit(True))
     check = verify or (lambda pairs: pairs)
@@ -78,15 +81,18 @@ def link_buckets(members: DataFrame, near: Callable[[Column, Column], Column] |
         .join(parts.select(F.col("id").alias("first"), F.col("component").alias("first_part")), "first", "left")
         .select("key", "id", F.coalesce("part", "id").alias("part"), F.coalesce("first_part", "first").alias("first_part"))
     )
-    named = stored(named)
+    of_side = side(F.col("key"), F.col("id")) if side else F.lit(2)
+    named = stored(named.withColumn("side", of_side))
     split = finer or (lambda rows: rows.withColumn("finer", F.lit(0)))
-    strangers = named.where("part <> first_part")
-    mixed = named.join(strangers.select("key").distinct(), "key", "left_semi")
-    apart = split(strangers).select("key", "finer", F.col("id").alias("a"), F.col("part").alias("part_a"))
+    facing = F.when(F.col("side") == 2, 2).otherwise(1 - F.col("side"))
+    strangers = named.where("part <> first_part").withColumn("facing", facing)
+    mixed = named.join(strangers.select("key", F.col("facing").alias("side")).distinct(), ["key", "side"], "left_semi")
+    seeking = strangers.join(mixed.select("key", F.col("side").alias("facing")).distinct(), ["key", "facing"], "left_semi")
+    apart = split(seeking).select("key", "finer", "facing", F.col("id").alias("a"), F.col("part").alias("part_a"))
     rest = split(mixed).select(
-        "key", "finer", F.col("id").alias("b"), F.col("part").alias("part_b"), (F.col("part") == F.col("first_part")).alias("settled"))
+        "key", "finer", "side", F.col("id").alias("b"), F.col("part").alias("part_b"), (F.col("part") == F.col("first_part")).alias("settled"))
     pairs = apart.join(
-        rest, (apart["key"] == rest["key"]) & (apart["finer"] == rest["finer"]) & (F.col("part_a") != F.col("part_b"))
-        & (F.col("settled") | (F.col("a") < F.col("b"))) & test(F.col("a"), F.col("b")))
+        rest, (apart["key"] == rest["key"]) & (apart["finer"] == rest["finer"]) & (F.col("facing") == F.col("side"))
+        & (F.col("part_a") != F.col("part_b")) & (F.col("settled") | (F.col("a") < F.col("b"))) & test(F.col("a"), F.col("b")))
     more = check(pairs.select("a", "b").distinct()).checkpoint()
     return connected_components(links.unionByName(more)) if more.take(1) else parts

@@ -79,6 +79,19 @@ def segment_variants(fingerprint: Column, max_bits: int) -> Column:
     return F.array(*keys)
 
 
+def variant_side(key: Column, fingerprint: Column, max_bits: int) -> Column:
+    """The value of the bit that the key leaves out, or 2 for the first bit of a segment.
+
+    Equal segments share the variants of all their bits, but need to meet in one only, the
+    first. In any other, only fingerprints that differ in the bit left out have to meet.
+    """
+    if max_bits < 2:
+        return F.lit(2)
+    place = key.bitwiseAND(bit_mask(BITS - 1)).cast("int")
+    value = F.when(fingerprint.bitwiseAND(F.call_function("shiftleft", bit_mask(1), place)) == 0, 0).otherwise(1)
+    return F.when(place.isin([low for low, _ in segments(max_bits)]), 2).otherwise(value)
+
+
 def outer_parts(key: Column, fingerprint: Column, max_bits: int) -> Column:
     """Keys of the parts into which the bits outside the key's segment are cut.
 
@@ -115,7 +128,8 @@ def near_duplicates(documents: DataFrame, shingle: int = 4, max_bits: int = 4) -
     members = texts.repartition(tasks, "fingerprint").select(F.explode(segment_variants(F.col("fingerprint"), max_bits)).alias("key"), F.col("fingerprint").alias("id"))
     parts = link_buckets(
         members, near=lambda a, b: F.bit_count(a.bitwiseXOR(b)) <= max_bits,
-        finer=lambda rows: rows.withColumn("finer", F.explode(outer_parts(F.col("key"), F.col("id"), max_bits))))
+        finer=lambda rows: rows.withColumn("finer", F.explode(outer_parts(F.col("key"), F.col("id"), max_bits))),
+        side=lambda key, fingerprint: variant_side(key, fingerprint, max_bits))
     named = texts.join(parts, texts["fingerprint"] == parts["id"], "left").select(
         "fingerprint", "first", F.coalesce("component", "fingerprint").alias("component"))
     firsts = named.groupBy("component").agg(F.min("first").alias("component_id"))
