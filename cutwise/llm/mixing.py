@@ -102,12 +102,14 @@ class Rates:
         return np.maximum(0, 1 - posteriors @ np.array(self.direction))
 
 
-def fit_rates(documents: DataFrame, model: DomainModel, weights: dict[str, float], headroom: float = 1.05) -> Rates:
+def fit_rates(documents: DataFrame, model: DomainModel, weights: dict[str, float],
+              headroom: float = 1.05, pull: float = 1e-3) -> Rates:
     """Fit the documents' rates to the target ``weights`` of the domains.
 
     The mixture's size is set so that the largest domain is taken ``headroom`` times.
     A domain without documents is left out. If no rates reach the targets, the result is
-    the closest mixture that does not need extreme rates.
+    the closest mixture that does not need extreme rates; a larger ``pull`` keeps them nearer
+    to one, so that a domain with hardly any documents does not push out those of others.
     """
     checkpoint_dir(documents.sparkSession)
 
@@ -127,7 +129,7 @@ def fit_rates(documents: DataFrame, model: DomainModel, weights: dict[str, float
         sums = np.array([x or 0.0 for x in row])
         return sums[0], sums[1:len(DOMAINS) + 1], sums[len(DOMAINS) + 1:].reshape(len(DOMAINS), -1)
 
-    return Rates(model, descend(measure, np.array([weights[d] for d in DOMAINS], float), headroom))
+    return Rates(model, descend(measure, np.array([weights[d] for d in DOMAINS], float), headroom, pull=pull))
 
 
 def descend(measure: Callable[[np.ndarray], tuple[float, np.ndarray, np.ndarray]], weights: np.ndarray,
