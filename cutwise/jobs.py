@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from cutwise.functions.cleaning import blank_to_null
 from cutwise.operators import quality
-from cutwise.plans import audits, changes, lookups, marts, publishing, recovery, restatements, schedule
+from cutwise.plans import audits, changes, guard, lookups, marts, publishing, recovery, restatements, schedule
 from cutwise.plans.ingest import ingest_deliveries, load_raw_only, replay_into
 from cutwise.plans.model import CutModel
 from cutwise.plans.warehouse import Warehouse
@@ -27,6 +27,9 @@ from cutwise.sources.raw import delivery_rows
 from cutwise.sources.tables import CUT_FILES, CUT_ROWS, LOOKUP_REQUESTS, read_table
 
 OMNIBUS_CLIENT = "CLI000417"
+# Deliveries that a repair takes out of the history, and those it replaces by their resends.
+WITHDRAWN_CUTS = (4810233773,)
+REPLACED_CUTS = ((4810233185, 4810234025),)
 
 
 def _model(spark: SparkSession, tables_dir: str) -> CutModel:
@@ -140,8 +143,8 @@ def restore_as_of(spark: SparkSession, tables_dir: str, delivery_id: int = 48102
 def repair_history(
     spark: SparkSession,
     tables_dir: str,
-    withdrawn: tuple[int, ...] = (4810233773,),
-    replaced: tuple[tuple[int, int], ...] = ((4810233185, 4810234025),),
+    withdrawn: tuple[int, ...] = WITHDRAWN_CUTS,
+    replaced: tuple[tuple[int, int], ...] = REPLACED_CUTS,
     root: str | None = None,
 ) -> DataFrame:
     """Load all cuts, then take bad ones out of the history and put resends in place of others."""
@@ -164,6 +167,19 @@ def publish_client_index(spark: SparkSession, tables_dir: str, root: str | None
     return publishing.publish_client_index(_loaded(spark, tables_dir, root, "client-index"))
 
 
+def client_statements(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Load all cuts, then publish every client's monthly account statements with running balances."""
+    return publishing.publish_statements(_loaded(spark, tables_dir, root, "statements"))
+
+
+def guarded_ingest(spark: SparkSession, tables_dir: str, percent: float = 33, released: tuple[int, ...] = (),
+                   root: str | None = None) -> DataFrame:
+    """Load cuts one by one, holding back those that would overturn much of the live state; return the history."""
+    warehouse = _warehouse(spark, root, "guarded")
+    guard.guarded_ingest(warehouse, *_cut_tables(spark, tables_dir), percent, released)
+    return warehouse.history()
+
+
 # --- audits of deliveries and cleaning ----------------------------------------
 
 
@@ -228,6 +244,12 @@ def key_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audits.key_collisions(_model(spark, tables_dir).staged)
 
 
+def identity_key_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What would become of the data if a transaction were identified by one column less or more."""
+    m = _model(spark, tables_dir)
+    return audits.identity_key_audit(m.cleaned, m.batches)
+
+
 # --- history and change tracking ---------------------------------------------
 
 
@@ -324,6 +346,25 @@ def restated_statements(spark: SparkSession, tables_dir: str, issued: str = "202
     return restatements.restated_statements(_model(spark, tables_dir).history, _ts(issued))
 
 
+def net_flow_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each month's net flow per product after every cut, and how new, corrected and deleted transactions moved it."""
+    m = _model(spark, tables_dir)
+    return restatements.net_flow_revisions(m.versions, m.batches)
+
+
+def misanswered_calls(
+    spark: SparkSession,
+    tables_dir: str,
+    withdrawn: tuple[int, ...] = WITHDRAWN_CUTS,
+    replaced: tuple[tuple[int, int], ...] = REPLACED_CUTS,
+) -> DataFrame:
+    """Client lookups that had been answered from cuts that a repair then took out or replaced."""
+    warehouse = _loaded(spark, tables_dir, None, "misanswered")
+    given = warehouse.history()
+    recovery.repair_history(warehouse, *_cut_tables(spark, tables_dir), list(withdrawn), dict(replaced))
+    return restatements.misanswered_calls(read_table(spark, tables_dir, LOOKUP_REQUESTS), given, warehouse.history())
+
+
 def client_history_diff(
     spark: SparkSession,
     tables_dir: str,

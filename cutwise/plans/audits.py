@@ -225,3 +225,37 @@ def pending_cuts(cut_files: DataFrame, ledger_cutoff, run_time) -> DataFrame:
         "delivered_at",
         F.row_number().over(by_name).cast("int").alias("run_order"),
     )
+
+
+def candidate_keys() -> list[tuple[str, ...]]:
+    """The identifying columns, and every key that lacks one of them or has one value column more."""
+    key = C.KEY_COLUMNS
+    return [key, *[tuple(c for c in key if c != left_out) for left_out in key], *[(*key, added) for added in C.VALUE_COLUMNS]]
+
+
+def identity_key_audit(cleaned: DataFrame, batches: DataFrame) -> DataFrame:
+    """How each candidate key would do: rows it merges within a cut, and keys that the next cut lacks.
+
+    A key that is too narrow merges different transactions; one that is too wide turns
+    corrections into deletions. Rows equal in all columns count once. One aggregation
+    over grouping sets serves all keys. A key's group holds no rows, only the numbers of the
+    cuts in which it occurs.
+    """
+    spark = cleaned.sparkSession
+    last = batches.agg(F.max("batch_no")).first()[0] or 0
+    rows = (
+        cleaned.where("has_client").join(batches.select("delivery_id", "batch_no"), "delivery_id")
+        .select("batch_no", *CLEAN_COLUMNS).distinct()
+    )
+    sets = candidate_keys()
+    # grouping_id has a bit for each column, the first one highest, set where the column is left out.
+    ids = [sum(1 << (len(CLEAN_COLUMNS) - 1 - i) for i, c in enumerate(CLEAN_COLUMNS) if c not in key) for key in sets]
+    keys = rows.groupingSets([[F.col(c) for c in key] for key in sets], *[F.col(c) for c in CLEAN_COLUMNS]).agg(
+        F.grouping_id().alias("key_id"), F.count(F.lit(1)).alias("rows"), F.collect_set("batch_no").alias("cuts"))
+    lacking = F.array_except(F.transform("cuts", lambda no: no + 1), "cuts")
+    found = keys.groupBy("key_id").agg(
+        F.sum(F.col("rows") - F.size("cuts")).alias("merged"), F.sum(F.size(F.filter(lacking, lambda no: no <= last))).alias("lost"))
+    names = spark.createDataFrame([(i, ",".join(key)) for i, key in zip(ids, sets)], "key_id bigint, key_columns string")
+    return names.join(found, "key_id", "left").select(
+        "key_columns", F.coalesce("merged", F.lit(0)).cast("bigint").alias("merged_rows"),
+        F.coalesce("lost", F.lit(0)).cast("bigint").alias("lost_keys"))

@@ -58,11 +58,14 @@ def archive(warehouse: Warehouse, loads: list[Load], rows: DataFrame, filename:
 
 
 def apply_load(warehouse: Warehouse, loads: list[Load], rows: DataFrame, filename: str, delivery_id: int, loaded_us: int,
-               after_step: Callable[[list[Load]], None] | None = None) -> list[Load]:
+               after_step: Callable[[list[Load]], None] | None = None,
+               accept: Callable[[int, int], bool] | None = None) -> list[Load]:
     """Load one delivery on top of ``loads`` and return the ledger with it.
 
     ``after_step`` runs between the history step and the ledger, for results that must
     not be lost either. A delivery without valid rows changes nothing but the ledger.
+    ``accept`` is asked before the ledger is written, with the number of versions closed and of
+    those open before; if it declines, ``loads`` is returned, and nobody reads what was written.
     """
     load, has_rows = archive(warehouse, loads, rows, filename, delivery_id, loaded_us)
     if has_rows:
@@ -70,6 +73,8 @@ def apply_load(warehouse: Warehouse, loads: list[Load], rows: DataFrame, filenam
         cut = staging.tracked_rows(warehouse.raw_of([load]))
         step = scd2.apply_cut(warehouse.open_versions(loads), cut, _load_time(load), load.load_seq, keep=full)
         changed = warehouse.write_history(step.withColumn("step_id", F.lit(load.raw_id)))
+        if accept and not accept(changed["closed"], load.live):
+            return loads
         live = load.live + changed["opened"] - changed["closed"]
         load = replace(load, step_id=load.raw_id, opened=changed["opened"], closed=changed["closed"], live=live, full=full)
         if after_step:

@@ -104,6 +104,12 @@ def pivot_product_fund(volume: DataFrame) -> DataFrame:
     return wide.orderBy(F.col("product").asc_nulls_last())
 
 
+def signed_amount() -> Column:
+    """What a transaction adds to a balance: inflows count up, outflows down, anything else and NULL amounts nothing."""
+    amount = F.when(F.col("type") == INFLOW, F.col("amount")).when(F.col("type") == OUTFLOW, -F.col("amount"))
+    return F.coalesce(amount, F.lit(0)).cast(AMOUNT_TYPE)
+
+
 def net_flow(current: DataFrame) -> DataFrame:
     """Inflows, outflows and net flow per movement date and product.
 

@@ -107,6 +107,47 @@ def publish_client_index(warehouse: Warehouse) -> DataFrame:
     return releases.read("clients", number)
 
 
+def publish_statements(warehouse: Warehouse) -> DataFrame:
+    """Replace the stored account statements, one line for each live transaction with a date; return them.
+
+    A balance runs through all of a client's lines, and one client may hold a large share of
+    them. The lines are therefore dealt out by ranges of (client, date, id) and summed
+    within each range; what a client's earlier ranges and months add up to is a small
+    table of its own, joined back.
+    """
+    releases = Releases(warehouse.spark, f"{warehouse.root}/statements")
+    number = releases.begin()
+    partitions = int(warehouse.spark.conf.get("spark.sql.shuffle.partitions"))
+    (
+        live_rows(warehouse.open_versions(warehouse.loads())).where(F.col("movement_date").isNotNull())
+        .select("transaction_id", "id_cliente", F.trunc("movement_date", "month").alias("month"), "movement_date",
+                marts.signed_amount().alias("movement"))
+        .repartitionByRange(partitions, "id_cliente", "movement_date", "transaction_id")
+        .withColumn("stretch", F.spark_partition_id()).write.parquet(releases.path(number, "lines"))
+    )
+    lines = releases.read("lines", number)
+
+    piece = ["id_cliente", "month", "stretch"]
+    before = Window.partitionBy("id_cliente").orderBy("month", "stretch").rowsBetween(Window.unboundedPreceding, -1)
+    in_month = Window.partitionBy("id_cliente", "month").orderBy("stretch")
+    starts = (
+        lines.groupBy(*piece).agg(F.count(F.lit(1)).alias("_lines"), F.sum("movement").alias("_total"))
+        .withColumn("_balance", F.coalesce(F.sum("_total").over(before), F.lit(0)))
+        .select(*piece, "_balance", F.first("_balance").over(in_month).cast(marts.SUM_TYPE).alias("opening_balance"),
+                F.coalesce(F.sum("_lines").over(in_month.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_lines_before"))
+    )
+    so_far = Window.partitionBy(*piece).orderBy("movement_date", "transaction_id").rowsBetween(Window.unboundedPreceding, 0)
+    (
+        lines.withColumn("_line", F.row_number().over(so_far)).withColumn("_sum", F.sum("movement").over(so_far))
+        .join(starts, piece)
+        .select("transaction_id", "id_cliente", "month", (F.col("_lines_before") + F.col("_line")).alias("line_no"), "movement_date",
+                "movement", "opening_balance", (F.col("_balance") + F.col("_sum")).cast(marts.SUM_TYPE).alias("balance"))
+        .write.parquet(releases.path(number, "statements"))
+    )
+    releases.complete(number)
+    return releases.read("statements", number)
+
+
 def _listed(releases: Releases, number: int) -> DataFrame:
     """The stored listing; its schema is given, so that an empty one can be read too."""
     path = releases.path(number, "transactions")

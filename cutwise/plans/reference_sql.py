@@ -675,6 +675,23 @@ def _model_over(taken: str) -> str:
     return MODEL_CTES.replace(_TAKEN, taken)
 
 
+def history_of_deliveries(ids: list[int]) -> str:
+    """The history of these deliveries alone, in arrival order, whatever their file names."""
+    return _model_over(f"""
+  SELECT delivery_id, file_name, cut_date, delivered_at AS loaded_at, columns,
+         row_number() OVER (ORDER BY delivered_at, file_name) AS load_seq
+  FROM cut_files WHERE delivery_id IN ({', '.join(map(str, ids))})
+""") + f"SELECT {_HISTORY_COLUMNS} FROM history"
+
+
+# What each delivery, taken or not, would show as its live transactions.
+STAGED_BY_DELIVERY_SQL = _model_over("""
+  SELECT delivery_id, file_name, cut_date, delivered_at AS loaded_at, columns,
+         row_number() OVER (ORDER BY delivered_at, file_name) AS load_seq
+  FROM cut_files
+""") + "SELECT delivery_id, transaction_id, row_hash FROM tracked"
+
+
 def repaired_history(withdrawn: int, replaced: int, resend: int) -> str:
     """The history without one delivery, and with another one's resend in its place."""
     return _model_over(f"""
@@ -801,3 +818,86 @@ SELECT transaction_id, delivery_id, change, changed_at, movement_date, product,
 FROM events
 WHERE id_cliente = 'CLI000417' AND changed_at > TIMESTAMPTZ '2026-09-20 00:00:00+00' AND changed_at <= TIMESTAMPTZ '2026-09-25 00:00:00+00'
 """
+
+CLIENT_STATEMENTS_SQL = MODEL_CTES + """,
+lines AS (
+  SELECT transaction_id, id_cliente, CAST(date_trunc('month', movement_date) AS DATE) AS month, movement_date,
+    CAST(coalesce(CASE "type" WHEN 'entrada' THEN amount WHEN 'salida' THEN -amount END, 0) AS DECIMAL(18,2)) AS movement
+  FROM current_rows WHERE movement_date IS NOT NULL
+)
+SELECT transaction_id, id_cliente, month, row_number() OVER (PARTITION BY id_cliente, month ORDER BY movement_date, transaction_id) AS line_no,
+  movement_date, movement,
+  CAST(coalesce(sum(movement) OVER (PARTITION BY id_cliente ORDER BY month
+    RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL 1 DAY PRECEDING), 0) AS DECIMAL(28,2)) AS opening_balance,
+  CAST(sum(movement) OVER (PARTITION BY id_cliente ORDER BY movement_date, transaction_id ROWS UNBOUNDED PRECEDING) AS DECIMAL(28,2)) AS balance
+FROM lines
+"""
+
+# The state after each cut is summed anew from the versions live then.
+NET_FLOW_REVISIONS_SQL = MODEL_CTES + """,
+flows AS (
+  SELECT b.batch_no, transaction_id, CAST(date_trunc('month', movement_date) AS DATE) AS month, product,
+    coalesce(CASE "type" WHEN 'entrada' THEN amount WHEN 'salida' THEN -amount END, 0) AS flow
+  FROM history h JOIN batches b ON h.valid_from <= b.loaded_at AND (h.valid_to IS NULL OR b.loaded_at < h.valid_to)
+  WHERE movement_date IS NOT NULL
+),
+moves AS (
+  SELECT batch_no, month, product, flow AS after_flow, 0 AS before_flow, transaction_id FROM flows
+  UNION ALL
+  SELECT batch_no + 1, month, product, 0, flow, transaction_id FROM flows
+)
+SELECT b.delivery_id, m.month, m.product, CAST(sum(m.after_flow) AS DECIMAL(28,2)) AS net_flow,
+  CAST(coalesce(sum(m.after_flow - m.before_flow) FILTER (c.change = 'new'), 0) AS DECIMAL(28,2)) AS from_new,
+  CAST(coalesce(sum(m.after_flow - m.before_flow) FILTER (c.change = 'corrected'), 0) AS DECIMAL(28,2)) AS from_corrected,
+  CAST(coalesce(sum(m.after_flow - m.before_flow) FILTER (c.change = 'deleted'), 0) AS DECIMAL(28,2)) AS from_deleted
+FROM moves m JOIN batches b USING (batch_no) JOIN changes c ON c.batch_no = m.batch_no AND c.transaction_id = m.transaction_id
+GROUP BY b.delivery_id, m.month, m.product
+"""
+
+MISANSWERED_CALLS_SQL = f"""
+WITH given AS ({VERSION_HISTORY_SQL}), repaired AS ({REPAIRED_HISTORY_SQL}),
+calls AS (
+  SELECT DISTINCT request_id, requested_at, id_cliente FROM lookup_requests WHERE endpoint = 'client' AND http_status < 500
+),
+shown AS (
+  SELECT request_id, transaction_id, row_hash FROM calls JOIN given h USING (id_cliente)
+  WHERE valid_from <= requested_at AND (valid_to IS NULL OR requested_at < valid_to)
+),
+due AS (
+  SELECT request_id, transaction_id, row_hash FROM calls JOIN repaired h USING (id_cliente)
+  WHERE valid_from <= requested_at AND (valid_to IS NULL OR requested_at < valid_to)
+),
+compared AS (
+  SELECT request_id, count(*) FILTER (s.row_hash IS NULL) AS missing, count(*) FILTER (d.row_hash IS NULL) AS extra,
+         count(*) FILTER (s.row_hash <> d.row_hash) AS changed
+  FROM shown s FULL OUTER JOIN due d USING (request_id, transaction_id) GROUP BY request_id
+)
+SELECT request_id, requested_at, id_cliente, missing, extra, changed FROM compared JOIN calls USING (request_id)
+WHERE missing + extra + changed > 0
+"""
+
+
+def _key_audit(*key: str) -> str:
+    columns = ", ".join(f'"{c}"' for c in key)
+    same = " AND ".join(f'n."{c}" IS NOT DISTINCT FROM k."{c}"' for c in key)
+    return f"""
+SELECT '{",".join(key)}' AS key_columns, (SELECT count(*) FROM whole) - (SELECT count(*) FROM (SELECT DISTINCT batch_no, {columns} FROM whole)) AS merged_rows,
+  (SELECT count(*) FROM (SELECT DISTINCT batch_no, {columns} FROM whole) k
+   WHERE k.batch_no < (SELECT max(batch_no) FROM batches)
+     AND NOT EXISTS (SELECT 1 FROM whole n WHERE n.batch_no = k.batch_no + 1 AND {same})) AS lost_keys
+"""
+
+
+IDENTITY_KEY_AUDIT_SQL = MODEL_CTES + f""",
+whole AS (SELECT DISTINCT batch_no, {_BUSINESS} FROM cleaned JOIN batches USING (delivery_id) WHERE id_cliente IS NOT NULL)
+""" + " UNION ALL ".join([
+    _key_audit("id_cliente", "movement_date", "product", "fund", "type"),
+    _key_audit("movement_date", "product", "fund", "type"),
+    _key_audit("id_cliente", "product", "fund", "type"),
+    _key_audit("id_cliente", "movement_date", "fund", "type"),
+    _key_audit("id_cliente", "movement_date", "product", "type"),
+    _key_audit("id_cliente", "movement_date", "product", "fund"),
+    _key_audit("id_cliente", "movement_date", "product", "fund", "type", "amount"),
+    _key_audit("id_cliente", "movement_date", "product", "fund", "type", "description"),
+    _key_audit("id_cliente", "movement_date", "product", "fund", "type", "commercial_name"),
+])

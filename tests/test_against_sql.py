@@ -47,6 +47,10 @@ CASES = {
     "restated_statements": sql.RESTATED_STATEMENTS_SQL,
     "client_history_diff": sql.CLIENT_HISTORY_DIFF_SQL,
     "scan_delivery": sql.SCAN_DELIVERY_SQL,
+    "client_statements": sql.CLIENT_STATEMENTS_SQL,
+    "net_flow_revisions": sql.NET_FLOW_REVISIONS_SQL,
+    "misanswered_calls": sql.MISANSWERED_CALLS_SQL,
+    "identity_key_audit": sql.IDENTITY_KEY_AUDIT_SQL,
 }
 
 ORDERED = {"insights_by_product": False, "net_flow": True, "page_transactions": True}

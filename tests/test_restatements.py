@@ -84,6 +84,47 @@ def test_history_diff_leads_from_one_state_to_the_other(corrected):
     assert events("2026-10-02 12:00:00", "2026-10-01 12:00:00") == []
 
 
+def test_net_flow_revisions_add_up(spark):
+    """May stays as it is in the second cut, June is corrected, and the third cut deletes all of May."""
+    m = _model(spark, [
+        ("2026-09-10", [("C1", "2026-05-01", "a", "5", "in"), ("C1", "2026-06-01", "a", "7", "out")]),
+        ("2026-09-11", [("C1", "2026-05-01", "a", "5", "in"), ("C1", "2026-06-01", "a", "9", "out"), ("C2", "2026-06-01", "a", "1", "in")]),
+        ("2026-09-12", [("C1", "2026-06-01", "a", "9", "out"), ("C2", "2026-06-01", "a", "1", "in")]),
+        ("2026-09-13", [("C1", "2026-06-01", "a", "9", "out"), ("C2", "2026-06-01", "a", "1", "in")]),
+    ])
+    may, june = dt.date(2026, 5, 1), dt.date(2026, 6, 1)
+    found = restatements.net_flow_revisions(m.versions, m.batches).drop("product").collect()
+    assert sorted(map(tuple, found)) == [
+        (1, may, 5, 5, 0, 0), (1, june, -7, -7, 0, 0),
+        (2, may, 5, 0, 0, 0), (2, june, -8, 1, -2, 0),
+        (3, may, 0, 0, 0, -5), (3, june, -8, 0, 0, 0),
+        (4, june, -8, 0, 0, 0),
+    ]
+
+
+def test_misanswered_calls(spark):
+    """The given history lacks b, still has c, and shows another a from the second to the third of October."""
+    def moment(day: int) -> dt.datetime:
+        return dt.datetime(2026, 10, day, tzinfo=UTC)
+
+    schema = "id_cliente string, transaction_id string, row_hash string, valid_from timestamp, valid_to timestamp"
+    given = spark.createDataFrame([
+        ("C1", "a", "1", moment(1), moment(2)), ("C1", "a", "2", moment(2), moment(3)), ("C1", "a", "1", moment(3), None),
+        ("C1", "c", "1", moment(1), None), ("C2", "d", "1", moment(1), None)], schema)
+    right = spark.createDataFrame([
+        ("C1", "a", "1", moment(1), None), ("C1", "b", "1", moment(2), None), ("C1", "c", "1", moment(1), moment(3)),
+        ("C2", "d", "1", moment(1), None)], schema)
+    # Made-up calls; the second one was logged twice, and the last ones failed or name a client in another spelling.
+    calls = spark.createDataFrame([
+        (1, moment(1), "client", "C1", 200), (2, moment(2), "client", "C1", 200), (2, moment(2), "client", "C1", 200),
+        (3, moment(4), "client", "C1", 200), (4, moment(4), "client", "C2", 200), (5, moment(4), "client", None, 200),
+        (6, moment(4), "client", "C1", 503), (7, moment(4), "client", " C1", 200), (8, moment(4), "files", "C1", 200)],
+        "request_id bigint, requested_at timestamp, endpoint string, id_cliente string, http_status int")
+    found = restatements.misanswered_calls(calls, given, right).drop("requested_at", "id_cliente").collect()
+    assert sorted(map(tuple, found)) == [(2, 1, 0, 1), (3, 1, 1, 0)]
+    assert restatements.misanswered_calls(calls, right, right).isEmpty()
+
+
 def test_old_values_are_those_of_the_closed_version(spark):
     """NULL and ``~`` hash alike, so the second cut opens no version and the correction closes the first one's."""
     m = _model(spark, [("2026-09-10", [("C1", "2026-09-01", "a", "1", "in")])] * 3)
