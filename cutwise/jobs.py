@@ -434,7 +434,7 @@ def total_transaction_count(spark: SparkSession, tables_dir: str) -> DataFrame:
 def layer_row_counts(spark: SparkSession, tables_dir: str, client: str = OMNIBUS_CLIENT) -> DataFrame:
     """One client's rows in each layer, and the size of current."""
     m = _model(spark, tables_dir)
-    return changes.layer_row_counts(m.raw, m.staged, m.history, m.labelled, m.current, client)
+    return changes.layer_row_counts(m.raw, m.versions, client)
 
 
 def current_by_date(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cutwise.functions.cleaning import has_client
+from cutwise.functions.cleaning import KEY_COLUMNS, cleaned_columns, has_client
 from cutwise.operators.staging import latest_per_transaction, stage
 from cutwise.sources.raw import conformed_columns
 
@@ -160,26 +160,24 @@ def compare_two_cuts(cut_rows: DataFrame, cut_files: DataFrame, old_id: int, new
     return both.select("transaction_id", status.alias("status"), "old_hash", "new_hash")
 
 
-def layer_row_counts(raw: DataFrame, staged: DataFrame, history: DataFrame, labelled: DataFrame, current: DataFrame, client: str) -> DataFrame:
-    """One client's rows in raw (untrimmed match), staging, versions and labelled history, and current's size."""
-    def count(df: DataFrame, layer: str, where=None) -> DataFrame:
-        rows = df.where(where) if where is not None else df
-        return rows.agg(F.count(F.lit(1)).cast("bigint").alias("row_count")).select(
-            F.lit(layer).alias("layer"), "row_count"
-        )
+def layer_row_counts(raw: DataFrame, versions: DataFrame, client: str) -> DataFrame:
+    """One client's rows in raw (untrimmed match), staging, versions and labelled history, and current's size.
 
-    is_client = F.col("id_cliente") == F.lit(client)
-    parts = [
-        count(raw, "raw", is_client),
-        count(staged, "staging", is_client),
-        count(history, "snapshot", is_client),
-        count(labelled, "history", is_client),
-        count(current, "current"),
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    The raw rows are read once for the first two, and the versions once for the others.
+    """
+    own = F.col("id_cliente") == F.lit(client)
+    received = raw.select("delivery_id", own.alias("_raw"), *cleaned_columns()).agg(
+        F.count_if("_raw").alias("raw"), F.count_distinct(F.when(own, F.struct("delivery_id", *KEY_COLUMNS))).alias("staging"))
+    followed_by = F.lead("opened_seq").over(Window.partitionBy("transaction_id").orderBy("opened_seq"))
+    deleted = F.col("closed_seq").isNotNull() & ~F.col("closed_seq").eqNullSafe(followed_by)
+    stored = versions.withColumn("_deleted", deleted).agg(
+        F.count_if(own).alias("snapshot"), (F.count_if(own) + F.count_if(own & F.col("_deleted"))).alias("history"),
+        F.count_if(F.col("valid_to").isNull()).alias("current"))
+
+    def as_rows(counts: DataFrame) -> DataFrame:
+        return counts.select(F.inline(F.array(*[F.struct(F.lit(c).alias("layer"), F.col(c).alias("row_count")) for c in counts.columns])))
+
+    return as_rows(received).unionByName(as_rows(stored))
 
 
 def partial_extract_alerts(changes: DataFrame, batches: DataFrame, max_deleted_share: float = 0.2) -> DataFrame:

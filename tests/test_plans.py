@@ -30,6 +30,10 @@ def test_single_delivery_read_is_pushed_to_the_scan(spark, tiny):
     assert re.search(r"PushedFilters: \[[^\]]*EqualTo\(delivery_id,4810233269\)", plan)
 
 
+def test_layer_counts_read_the_rows_twice(spark, tiny):
+    assert len(re.findall(r"FileScan parquet [^\n]*cut_rows", _plan(jobs.layer_row_counts(spark, tiny)))) == 2
+
+
 def test_raw_scan_reads_only_needed_columns(spark, tiny):
     plan = _plan(CutModel.from_tables(spark, tiny).raw.select("delivery_id", "amount"))
     read = re.search(r"ReadSchema: struct<([^>]*)>", plan).group(1)
