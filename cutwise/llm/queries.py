@@ -41,8 +41,7 @@ def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Rule and verdict for every page's URL; hosts fed by campaign links are listed."""
     pages = table(spark, sf_dir, "pages").select("page_id", "url")
-    universe = pages.select(url_filter.host_of(pages["url"]).alias("key")).where("key <> ''")
-    return url_filter.judge_urls(pages, url_filter.build_cascade(url_filter.campaign_hosts(pages), universe))
+    return url_filter.judge_pages(pages, url_filter.campaign_hosts(pages))
 
 
 def repeated_lines(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -14,6 +14,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cutwise.session import new_work_dir
+
 PARTS = r"(?s)^.*?://([^/?#]*)([^?#]*)"
 CAPITALS, SMALL = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 PIECE_BITS = 32_768  # bits in one bitmap of Spark's bitmap functions
@@ -90,7 +92,7 @@ def build_cascade(listed: DataFrame, universe: DataFrame, max_listed: int = 2_00
     """Levels that tell the ``listed`` keys from all others of the ``universe``, both with a column ``key``.
 
     The filter is part of the query's plan, so its size must be bounded: more than
-    ``max_listed`` keys are refused. Null keys are never listed.
+    ``max_listed`` keys are refused (``judge_pages`` splits longer lists). Null keys are never listed.
     """
     inside = listed.where("key is not null").distinct()
     outside = universe.where("key is not null").distinct().join(inside, "key", "left_anti")
@@ -137,3 +139,30 @@ def judge_urls(pages: DataFrame, levels: tuple[bytes, ...], rules: tuple[Rule, .
         F.coalesce(
             fitting_rule(host, path, rules, "verdict"),
             F.when((host != "") & is_listed(host, levels), F.lit("block")).otherwise(F.lit("allow"))).alias("verdict"))
+
+
+def judge_pages(pages: DataFrame, listed: DataFrame, rules: tuple[Rule, ...] = RULES, max_listed: int = 2_000_000) -> DataFrame:
+    """``judge_urls`` with a host list (column ``key``) of any length.
+
+    A filter must fit into a query's plan. Beyond half of ``max_listed`` hosts, pages and list are therefore
+    dealt into groups by host, and each group is judged by a cascade of its own.
+    """
+    spark = pages.sparkSession
+    hosts = pages.select("page_id", "url", host_of(F.col("url")).alias("key"))
+    n_groups = 2 * listed.distinct().count() // max_listed + 1
+    if n_groups == 1:
+        return judge_urls(pages, build_cascade(listed, hosts.where("key <> ''").select("key"), max_listed), rules)
+    folder = new_work_dir(spark, "url-filter")
+    group = F.pmod(F.xxhash64(F.lit("group"), F.col("key")), F.lit(n_groups)).cast("int").alias("group")
+
+    def deal(rows: DataFrame, name: str) -> DataFrame:
+        dealt = rows.select("*", group)
+        dealt.hint("rebalance", F.col("group")).write.partitionBy("group").parquet(f"{folder}/{name}")
+        return spark.read.schema(dealt.schema).parquet(f"{folder}/{name}")
+
+    dealt, dealt_list = deal(hosts, "pages"), deal(listed.select("key"), "listed")
+    for i in range(n_groups):
+        own = dealt.where(F.col("group") == i)
+        levels = build_cascade(dealt_list.where(F.col("group") == i).select("key"), own.where("key <> ''").select("key"), max_listed)
+        judge_urls(own, levels, rules).write.mode("append").parquet(f"{folder}/verdicts")
+    return spark.read.parquet(f"{folder}/verdicts")
