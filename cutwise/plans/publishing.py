@@ -45,7 +45,7 @@ def replace_marts(warehouse: Warehouse) -> dict[str, DataFrame]:
         table.write.parquet(releases.path(number, name))
         return releases.read(name, number)
 
-    history = store("history", scd2.label_by_transaction(versions, scd2.tombstones(versions, _files(warehouse, loads))))
+    history = store("history", scd2.label_by_transaction(versions, _files(warehouse, loads)))
     current = store("current", live_rows(warehouse.open_versions(loads)))
     by_product = store("by_product", marts.insights_by_product(current))
     by_change = store("by_change", marts.event_counts(history))

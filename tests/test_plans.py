@@ -38,3 +38,13 @@ def test_raw_scan_reads_only_needed_columns(spark, tiny):
     plan = _plan(CutModel.from_tables(spark, tiny).raw.select("delivery_id", "amount"))
     read = re.search(r"ReadSchema: struct<([^>]*)>", plan).group(1)
     assert "description" not in read and "channel" not in read
+
+
+def test_labelled_history_shuffles_the_rows_once(spark, tiny):
+    plan = _plan(CutModel.from_tables(spark, tiny).labelled)
+    assert len(re.findall(r"Exchange hashpartitioning", plan)) == 1
+
+
+def test_row_hashes_are_not_shuffled(spark, tiny):
+    plan = _plan(CutModel.from_tables(spark, tiny).history)
+    assert plan.split("Exchange hashpartitioning(transaction_id")[1].count("md5(") == 1
