@@ -303,18 +303,16 @@ def label_by_client(history: DataFrame) -> DataFrame:
 
     Versions of a client are ordered by ``valid_from`` then ``transaction_id``.
     The first one is found by a map-side aggregation per client and matched back
-    on the full version key, so the omnibus client never lands in one task.
+    on its transaction and load, so the omnibus client never lands in one task.
     """
     firsts = history.groupBy("id_cliente").agg(
         F.min(F.struct("valid_from", "transaction_id", "opened_seq")).alias("_first")
     ).select(
-        "id_cliente",
-        F.col("_first.valid_from").alias("valid_from"),
-        F.col("_first.transaction_id").alias("transaction_id"),
-        F.col("_first.opened_seq").alias("opened_seq"),
-        F.lit(True).alias("_is_first"),
-    )
-    labelled = history.join(firsts, ["id_cliente", "valid_from", "transaction_id", "opened_seq"], "left")
+        F.col("_first.transaction_id").alias("_id"), F.col("_first.opened_seq").alias("_seq"), F.lit(True).alias("_is_first"))
+    # A load opens one version of an id at most. Compared from both sides instead of for equality, the
+    # load is no part of the join's key, and the history stays partitioned by id.
+    same_load = (F.col("opened_seq") <= F.col("_seq")) & (F.col("opened_seq") >= F.col("_seq"))
+    labelled = history.join(firsts, (F.col("transaction_id") == F.col("_id")) & same_load, "left")
     return labelled.select(
         "transaction_id", *BUSINESS, "source_file", "delivery_id", "valid_from", "valid_to",
         F.lit(False).alias("is_deleted"),

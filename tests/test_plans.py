@@ -45,6 +45,11 @@ def test_labelled_history_shuffles_the_rows_once(spark, tiny):
     assert len(re.findall(r"Exchange hashpartitioning", plan)) == 1
 
 
+def test_labels_by_client_leave_the_history_partitioned_by_transaction(spark, tiny):
+    plan = _plan(CutModel.from_tables(spark, tiny).labelled_by_client)
+    assert not re.search(r"Exchange hashpartitioning\([^)]*opened_seq", plan)
+
+
 def test_row_hashes_are_not_shuffled(spark, tiny):
     plan = _plan(CutModel.from_tables(spark, tiny).history)
     assert plan.split("Exchange hashpartitioning(transaction_id")[1].count("md5(") == 1
