@@ -151,8 +151,10 @@ def write_versions(warehouse: Warehouse, versions: DataFrame, loads: list[Load],
     """Store a whole history as if its loads had written it step by step; return them with their steps.
 
     Each version is stored with the load that opened it, and again with the one that
-    closed it. Rows are dealt out by step, with large steps split over several tasks.
+    closed it. The last load also stores the open versions that it kept, so that reading them
+    takes no join. Every task writes what it holds of each step, so the rows are not shuffled again.
     """
+    last = max((x.load_seq for x in loads), default=0)
     columns = [F.col(c) for c in versions.columns if c not in ("valid_to", "closed_seq")]
     no_end = [F.lit(None).cast("timestamp").alias("valid_to"), F.lit(None).cast("int").alias("closed_seq")]
     opened = F.struct(*columns, *no_end, F.col("opened_seq").alias("_seq"), F.lit("opened").alias("part"))
@@ -160,10 +162,14 @@ def write_versions(warehouse: Warehouse, versions: DataFrame, loads: list[Load],
         F.col("closed_seq").isNotNull(),
         F.struct(*columns, "valid_to", "closed_seq", F.col("closed_seq").alias("_seq"), F.lit("closed").alias("part")),
     )
-    rows = versions.select(F.inline(F.filter(F.array(opened, closed), lambda v: v.isNotNull())))
+    kept = F.when(
+        F.col("closed_seq").isNull() & (F.col("opened_seq") != last),
+        F.struct(*columns, *no_end, F.lit(last).alias("_seq"), F.lit("kept").alias("part")),
+    )
+    rows = versions.select(F.inline(F.filter(F.array(opened, closed, kept), lambda v: v.isNotNull())))
     steps = rows.withColumn("step_id", F.concat(F.col("_seq").cast("string"), F.lit(f"-{run}")))
-    warehouse.write_history(steps.hint("rebalance", F.col("step_id"), F.col("part")))
-    named = [replace(x, step_id=f"{x.load_seq}-{run}", full=False) for x in loads]
+    warehouse.write_history(steps)
+    named = [replace(x, step_id=f"{x.load_seq}-{run}", full=x.load_seq == last) for x in loads]
     counts = {
         r["load_seq"]: r for r in warehouse.step_part(named, "opened", "closed")
         .groupBy(F.coalesce("closed_seq", "opened_seq").alias("load_seq"))
@@ -174,9 +180,12 @@ def write_versions(warehouse: Warehouse, versions: DataFrame, loads: list[Load],
 
 
 def archive_all(warehouse: Warehouse, model: CutModel, run: str) -> list[Load]:
-    """Append all taken deliveries of the model to the raw archive; return their ledger rows, not yet written."""
+    """Append all taken deliveries of the model to the raw archive; return their ledger rows, not yet written.
+
+    Every task writes the rows it reads straight to their deliveries' folders, without a shuffle.
+    """
     token = F.concat(F.col("delivery_id").cast("string"), F.lit(f"-{run}"))
-    warehouse.write_raw(model.raw.withColumn("raw_id", token).hint("rebalance", F.col("raw_id")))
+    warehouse.write_raw(model.raw.withColumn("raw_id", token))
     taken = model.taken.select("file_name", "delivery_id", F.unix_micros("loaded_at").alias("us"), "load_seq").collect()
     loads = [
         Load(r["file_name"], r["delivery_id"], r["us"], r["load_seq"], 0, f"{r['delivery_id']}-{run}") for r in taken

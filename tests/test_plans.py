@@ -5,7 +5,9 @@ from __future__ import annotations
 import re
 
 from cutwise import jobs
+from cutwise.plans.ingest import replay_into
 from cutwise.plans.model import CutModel
+from cutwise.plans.warehouse import Warehouse
 
 
 def _plan(df) -> str:
@@ -53,3 +55,16 @@ def test_labels_by_client_leave_the_history_partitioned_by_transaction(spark, ti
 def test_row_hashes_are_not_shuffled(spark, tiny):
     plan = _plan(CutModel.from_tables(spark, tiny).history)
     assert plan.split("Exchange hashpartitioning(transaction_id")[1].count("md5(") == 1
+
+
+def test_backfill_archives_rows_without_a_shuffle_and_stores_the_open_set(spark, tiny, tmp_path, monkeypatch):
+    plans = []
+    write_raw = Warehouse.write_raw
+    monkeypatch.setattr(Warehouse, "write_raw", lambda self, rows: plans.append(_plan(rows)) or write_raw(self, rows))
+    warehouse = Warehouse(spark, str(tmp_path))
+    m = CutModel.from_tables(spark, tiny)
+    replay_into(warehouse, m.cut_files, m.cut_rows)
+    assert len(plans) == 1 and not re.search(r"Exchange (hash|range|RoundRobin)", plans[0])
+    live = warehouse.open_versions(warehouse.loads())
+    assert "Join" not in _plan(live)
+    assert live.count() == m.current.count()
