@@ -237,21 +237,23 @@ def identity_key_audit(cleaned: DataFrame, batches: DataFrame) -> DataFrame:
     """How each candidate key would do: rows it merges within a cut, and keys that the next cut lacks.
 
     A key that is too narrow merges different transactions; one that is too wide turns
-    corrections into deletions. Rows equal in all columns count once. One aggregation
-    over grouping sets serves all keys. A key's group holds no rows, only the numbers of the
-    cuts in which it occurs.
+    corrections into deletions. Rows equal in all columns count once. Most rows come again in
+    the next cut, so equal ones are first put together, with the numbers of their cuts. One
+    aggregation over grouping sets then serves all keys. A key's group holds no rows, only the
+    different sets of cuts in which its rows occur.
     """
     spark = cleaned.sparkSession
     last = batches.agg(F.max("batch_no")).first()[0] or 0
     rows = (
         cleaned.where("has_client").join(batches.select("delivery_id", "batch_no"), "delivery_id")
-        .select("batch_no", *CLEAN_COLUMNS).distinct()
+        .groupBy(*CLEAN_COLUMNS).agg(F.array_sort(F.collect_set("batch_no")).alias("in_cuts"))
     )
     sets = candidate_keys()
     # grouping_id has a bit for each column, the first one highest, set where the column is left out.
     ids = [sum(1 << (len(CLEAN_COLUMNS) - 1 - i) for i, c in enumerate(CLEAN_COLUMNS) if c not in key) for key in sets]
     keys = rows.groupingSets([[F.col(c) for c in key] for key in sets], *[F.col(c) for c in CLEAN_COLUMNS]).agg(
-        F.grouping_id().alias("key_id"), F.count(F.lit(1)).alias("rows"), F.collect_set("batch_no").alias("cuts"))
+        F.grouping_id().alias("key_id"), F.sum(F.size("in_cuts")).alias("rows"),
+        F.array_distinct(F.flatten(F.collect_set("in_cuts"))).alias("cuts"))
     lacking = F.array_except(F.transform("cuts", lambda no: no + 1), "cuts")
     found = keys.groupBy("key_id").agg(
         F.sum(F.col("rows") - F.size("cuts")).alias("merged"), F.sum(F.size(F.filter(lacking, lambda no: no <= last))).alias("lost"))

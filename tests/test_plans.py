@@ -68,3 +68,8 @@ def test_backfill_archives_rows_without_a_shuffle_and_stores_the_open_set(spark,
     live = warehouse.open_versions(warehouse.loads())
     assert "Join" not in _plan(live)
     assert live.count() == m.current.count()
+
+
+def test_key_audit_puts_equal_rows_together_before_it_tries_the_keys(spark, tiny):
+    plan = _plan(jobs.identity_key_audit(spark, tiny))
+    assert "collect_set(batch_no" in plan.split("Expand")[-1]
