@@ -167,31 +167,17 @@ def clean_cut_rows(cleaned: DataFrame) -> DataFrame:
 def superseded_duplicates(cleaned: DataFrame) -> DataFrame:
     """Rows dropped because a later row of the same delivery has the same transaction key.
 
-    The kept row of each (delivery, key) group is found by a map-side
-    aggregation, then matched back on the key's hash plus a NULL-safe key
-    comparison, so a very large group is never gathered in one window.
+    Rows are put together by the key's own columns, once: a key has few rows in a delivery.
     """
-    with_client = cleaned.where("has_client").withColumn("_tid", C.transaction_id())
-    kept = with_client.groupBy("delivery_id", "_tid", *C.KEY_COLUMNS).agg(
-        F.max(F.struct("row_no", *C.VALUE_COLUMNS)).alias("_kept")
-    )
-    k = kept.alias("k")
-    r = with_client.alias("r")
-    cond = [F.col("r.delivery_id") == F.col("k.delivery_id"), F.col("r._tid") == F.col("k._tid")]
-    cond += [F.col(f"r.{c}").eqNullSafe(F.col(f"k.{c}")) for c in C.KEY_COLUMNS]
+    of_key = Window.partitionBy("delivery_id", *C.KEY_COLUMNS)
+    rows = cleaned.where("has_client").select(
+        "delivery_id", "row_no", *C.KEY_COLUMNS, *C.VALUE_COLUMNS,
+    ).withColumn("_kept", F.max(F.struct("row_no", *C.VALUE_COLUMNS)).over(of_key))
     same = F.lit(True)
     for c in C.VALUE_COLUMNS:
-        same = same & F.col(f"r.{c}").eqNullSafe(F.col(f"k._kept.{c}"))
-    return (
-        r.join(k, cond)
-        .where(F.col("r.row_no") != F.col("k._kept.row_no"))
-        .select(
-            F.col("r.delivery_id").alias("delivery_id"),
-            F.col("r.row_no").alias("row_no"),
-            F.col("k._kept.row_no").alias("kept_row_no"),
-            same.alias("same_values"),
-        )
-    )
+        same = same & F.col(c).eqNullSafe(F.col(f"_kept.{c}"))
+    return rows.where(F.col("row_no") != F.col("_kept.row_no")).select(
+        "delivery_id", "row_no", F.col("_kept.row_no").alias("kept_row_no"), same.alias("same_values"))
 
 
 def key_collisions(staged: DataFrame) -> DataFrame:

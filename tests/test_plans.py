@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 
 from cutwise import jobs
+from cutwise.plans import audits
 from cutwise.plans.ingest import replay_into
 from cutwise.plans.model import CutModel
 from cutwise.plans.warehouse import Warehouse
@@ -73,3 +74,8 @@ def test_backfill_archives_rows_without_a_shuffle_and_stores_the_open_set(spark,
 def test_key_audit_puts_equal_rows_together_before_it_tries_the_keys(spark, tiny):
     plan = _plan(jobs.identity_key_audit(spark, tiny))
     assert "collect_set(batch_no" in plan.split("Expand")[-1]
+
+
+def test_superseded_duplicates_shuffle_the_rows_once(spark, tiny):
+    plan = _plan(audits.superseded_duplicates(CutModel.from_tables(spark, tiny).cleaned))
+    assert plan.count("Exchange hashpartitioning") == 1
