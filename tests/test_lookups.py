@@ -5,6 +5,7 @@ from __future__ import annotations
 import pandas as pd
 
 from cutwise import jobs
+from cutwise.plans import lookups
 from cutwise.plans.model import CutModel
 
 
@@ -46,3 +47,12 @@ def test_answers_match_a_brute_force_replay(spark, tiny):
 
 def test_answers_match_a_brute_force_replay_on_odd_tables(spark, odd):
     test_answers_match_a_brute_force_replay(spark, odd)
+
+
+def test_a_stored_state_is_ranked_only_once(spark, tiny, tmp_path, monkeypatch):
+    calls = spark.read.parquet(f"{tiny}/lookup_requests.parquet")
+    state = lookups.ServingState.of(CutModel.from_tables(spark, tiny))
+    expected = sorted(lookups.answer_requests(calls, state).collect(), key=lambda r: r.request_id)
+    stored = state.stored(str(tmp_path / "state"))
+    monkeypatch.delattr(lookups, "positions")
+    assert sorted(lookups.answer_requests(calls, stored).collect(), key=lambda r: r.request_id) == expected
