@@ -53,12 +53,13 @@ def clean_rows(raw: DataFrame) -> DataFrame:
 def last_row_per(df: DataFrame, *group: str) -> DataFrame:
     """Keep the row with the highest ``row_no`` of each group; NULL group values compare equal.
 
-    ``row_number() == 1`` plans as a group limit that already runs before the
-    shuffle, so a hot group sends one row per map task, not all its rows.
+    The rows are dealt out by group before they are ranked. Ranked at once, every task would
+    first sort all it reads, which takes memory in proportion to a whole file and drops little,
+    as few rows share a group.
     """
     last_first = Window.partitionBy(*group).orderBy(F.col("row_no").desc())
     return (
-        df.withColumn("_rank", F.row_number().over(last_first))
+        df.repartition(*group).withColumn("_rank", F.row_number().over(last_first))
         .where(F.col("_rank") == 1)
         .drop("_rank")
     )

@@ -79,3 +79,8 @@ def test_key_audit_puts_equal_rows_together_before_it_tries_the_keys(spark, tiny
 def test_superseded_duplicates_shuffle_the_rows_once(spark, tiny):
     plan = _plan(audits.superseded_duplicates(CutModel.from_tables(spark, tiny).cleaned))
     assert plan.count("Exchange hashpartitioning") == 1
+
+
+def test_staging_deals_the_rows_out_before_it_sorts_them(spark, tiny):
+    reading = _plan(CutModel.from_tables(spark, tiny).staged).split("Exchange hashpartitioning(delivery_id")
+    assert len(reading) == 2 and "Sort [" not in reading[1]
