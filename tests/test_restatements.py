@@ -8,6 +8,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from cutwise.operators import scd2
 from cutwise.plans import restatements
 from cutwise.plans.model import CutModel
 from tests import scenario
@@ -45,6 +46,19 @@ def test_late_cut_deletes_reverts_and_revives(spark):
         (3, name, name, 2) for name in ("deleted", "reverted", "revived")}
 
 
+def test_late_cuts_are_judged_by_the_cuts_around_them(spark):
+    """Made-up cuts of five days, the fifth to arrive late; each leaves out or changes other rows."""
+    days = ["2026-09-10", "2026-09-11", "2026-09-14", "2026-09-15", "2026-09-12", "2026-09-16", "2026-09-17"]
+    m = _model(spark, [
+        (day, [("C1", "2026-09-01", f"p{i}", str(i * n % 3), "in") for i in range(12) if (i + n) % 4]) for n, day in enumerate(days)])
+    some = restatements.compared_batches(m.batches)
+    assert sorted(r["batch_no"] for r in some.collect()) == [4, 5]
+    tracked = scd2.track_rows(m.cleaned.where("has_client"), some)
+    found = restatements.late_cut_impact(scd2.transitions(scd2.number_staged(tracked), m.batches), tracked, m.batches)
+    expected = restatements.late_cut_impact(m.changes, m.tracked, m.batches)
+    assert sorted(found.collect()) == sorted(expected.collect()) != []
+
+
 def test_rekeyed_transactions_without_rivals(spark):
     m = _model(spark, [
         ("2026-09-10", [("C1", "2026-09-01", "old", "5", "in"), ("C2", "2026-09-01", "a", "7", "in"), ("C2", "2026-09-01", "b", "7", "in")]),
