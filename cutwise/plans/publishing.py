@@ -15,7 +15,7 @@ from cutwise.operators import quality, scd2, staging
 from cutwise.plans import marts
 from cutwise.plans.lookups import DEFAULT_LIMIT, DEFAULT_OFFSET
 from cutwise.plans.model import CURRENT_COLUMNS, live_rows
-from cutwise.plans.warehouse import LOADED, REPLACED, Load, Warehouse
+from cutwise.plans.warehouse import COMPRESSION, LOADED, REPLACED, Load, Warehouse
 from cutwise.storage import Releases
 
 LISTING_SCHEMA = (
@@ -123,7 +123,7 @@ def publish_statements(warehouse: Warehouse) -> DataFrame:
         .select("transaction_id", "id_cliente", F.trunc("movement_date", "month").alias("month"), "movement_date",
                 marts.signed_amount().alias("movement"))
         .repartitionByRange(partitions, "id_cliente", "movement_date", "transaction_id")
-        .withColumn("stretch", F.spark_partition_id()).write.parquet(releases.path(number, "lines"))
+        .withColumn("stretch", F.spark_partition_id()).write.option("compression", COMPRESSION).parquet(releases.path(number, "lines"))
     )
     lines = releases.read("lines", number)
 
@@ -142,7 +142,7 @@ def publish_statements(warehouse: Warehouse) -> DataFrame:
         .join(starts, piece)
         .select("transaction_id", "id_cliente", "month", (F.col("_lines_before") + F.col("_line")).alias("line_no"), "movement_date",
                 "movement", "opening_balance", (F.col("_balance") + F.col("_sum")).cast(marts.SUM_TYPE).alias("balance"))
-        .write.parquet(releases.path(number, "statements"))
+        .write.option("compression", COMPRESSION).parquet(releases.path(number, "statements"))
     )
     releases.complete(number)
     return releases.read("statements", number)

@@ -163,3 +163,9 @@ def test_pages_and_clients_from_the_published_listing(spark, inputs):
     read = {f.split("/client_index/")[1].split("/")[1] for f in page.inputFiles()}
     assert read <= {"transactions", "parts"}
     assert listing.read("files").count() == 3
+
+
+def test_statements_are_stored_compactly(spark, tiny, tmp_path):
+    jobs.client_statements(spark, tiny, root=str(tmp_path))
+    stored = [f.name for f in tmp_path.glob("statements/release-*/*/*.parquet")]
+    assert stored and all(name.endswith(".zstd.parquet") for name in stored)
