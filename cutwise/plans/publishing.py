@@ -88,7 +88,7 @@ def publish_client_index(warehouse: Warehouse) -> DataFrame:
         live.repartitionByRange(int(spark.conf.get("spark.sql.shuffle.partitions")), *order).sortWithinPartitions(*order)
         .withColumn("_id", F.monotonically_increasing_id())
         .select("*", (F.col("_id").bitwiseAND(rank_bits) + 1).alias("rank"), F.shiftright("_id", 33).cast("int").alias("part"))
-        .drop("_id").write.partitionBy("part").parquet(releases.path(number, "transactions"))
+        .drop("_id").write.option("compression", COMPRESSION).partitionBy("part").parquet(releases.path(number, "transactions"))
     )
     listed = _listed(releases, number)
     sizes = listed.groupBy("part").agg(F.count(F.lit(1)).alias("rows"))

@@ -169,3 +169,9 @@ def test_statements_are_stored_compactly(spark, tiny, tmp_path):
     jobs.client_statements(spark, tiny, root=str(tmp_path))
     stored = [f.name for f in tmp_path.glob("statements/release-*/*/*.parquet")]
     assert stored and all(name.endswith(".zstd.parquet") for name in stored)
+
+
+def test_client_listing_is_stored_compactly(spark, tiny, tmp_path):
+    jobs.publish_client_index(spark, tiny, root=str(tmp_path))
+    stored = [f.name for f in tmp_path.glob("client_index/release-*/transactions/*/*.parquet")]
+    assert stored and all(name.endswith(".zstd.parquet") for name in stored)
